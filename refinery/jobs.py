@@ -350,3 +350,70 @@ def approx_distinct_clients_by_group(spark: SparkSession, folder: str) -> DataFr
 
 def amount_quantiles_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.amount_quantiles(silver.conformed_union(read_inputs(spark, folder)))
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+
+def _stream_root(spark, folder) -> str:
+    return warehouse(spark, folder).root
+
+
+def feed_a_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from refinery.streaming.feeds import ingest_feed
+
+    return ingest_feed(spark, folder, "feed_a", _stream_root(spark, folder))
+
+
+def feed_b_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from refinery.streaming.feeds import ingest_feed
+
+    return ingest_feed(spark, folder, "feed_b", _stream_root(spark, folder))
+
+
+def silver_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    from refinery.streaming.feeds import enrich_to_table
+
+    i = read_inputs(spark, folder)
+    return enrich_to_table(spark, folder, i.rates, i.flags, _stream_root(spark, folder))
+
+
+def stream_snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from refinery.streaming.feeds import snapshot_totals
+
+    return snapshot_totals(spark, folder, read_inputs(spark, folder).rates, warehouse(spark, folder))
+
+
+def stream_unconverted_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from refinery.streaming.feeds import unconverted_to_table
+
+    return unconverted_to_table(spark, folder, read_inputs(spark, folder).rates, _stream_root(spark, folder))
+
+
+def stream_group_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    from refinery.streaming.feeds import group_allocation
+
+    i = read_inputs(spark, folder)
+    return group_allocation(spark, folder, i.rates, i.flags, warehouse(spark, folder))
+
+
+# ---- refresh and history ------------------------------------------------------------------
+
+
+def silver_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver from the rows before July 2025, merge the rest, and return the merged table."""
+    from refinery.plans.incremental import refresh_in_two_steps
+
+    store = warehouse(spark, folder)
+    version = refresh_in_two_steps(store, read_inputs(spark, folder))
+    return store.read(silver.SILVER_LAYER, silver.SILVER_TABLE, version)
+
+
+def silver_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit every committed version of the silver table against the version before it."""
+    from refinery.plans.incremental import refresh_in_two_steps, version_audit
+
+    store = warehouse(spark, folder)
+    if len(store.versions(silver.SILVER_LAYER, silver.SILVER_TABLE)) < 2:
+        refresh_in_two_steps(store, read_inputs(spark, folder))
+    return version_audit(store)
