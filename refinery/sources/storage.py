@@ -146,4 +146,5 @@ def read_csv_export(store: TableStore, layer: str, name: str, schema, version: i
     csv_store = TableStore(store.spark, store.root, fmt="csv")
     opts = dict(CSV_OPTIONS)
     opts["enforceSchema"] = "false"
+    opts["emptyValue"] = ""
     return csv_store.read(layer, name, version=version, reader_options=opts, schema=schema)
