@@ -2,8 +2,10 @@
 
 Spark's ``round`` rounds the shortest decimal text of a double, so 2.675 (stored as
 2.67499999...) becomes 2.68. Amounts here must round on the stored value instead, halves
-away from zero. The double is split into an integer mantissa and a power of two, and the
-rounding is done in exact 64-bit integer arithmetic, all with built-in expressions.
+away from zero. Far from a half cent, rounding the double product ``|x| * 100`` gives the right cents
+(its error is a few units in the last place). Only values within that error of a half take
+the exact path: the double is split into an integer mantissa and a power of two, and the
+rounding is done in 64-bit integer arithmetic. Both paths are built-in expressions.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ def round_half_away(c: Column | str, scale: int = 2) -> Column:
     units = F.call_function("div", mantissa * F.lit(ten) + half, unit)
     rounded = (units.cast("decimal(20,0)") / F.lit(ten)).cast("double")
     signed = F.when(x < 0, -rounded).otherwise(rounded)
+    scaled = a * F.lit(float(ten))
+    near_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) <= scaled * F.lit(2.0**-40)
+    fast = F.floor(scaled + F.lit(0.5)) / F.lit(float(ten))
+    fast_signed = F.when(x < 0, -fast).otherwise(fast)
     # far below half a unit the value rounds to zero (and keeps the shift within 62 bits);
     # from 2^52 on every double is integral
     small = 2.0 ** -(4 * scale + 2)
@@ -43,5 +49,6 @@ def round_half_away(c: Column | str, scale: int = 2) -> Column:
         .when(a == 0, x)
         .when(a >= F.lit(2.0**_MANTISSA_BITS), x)
         .when(a < F.lit(small), x * 0.0)
+        .when(~near_half, fast_signed)
         .otherwise(signed)
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # ASCII white space removed around a value before it is parsed.
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 
-# An optional sign, digits and an optional fractional part.
-INTEGER_TEXT = r"\A[+-]?[0-9]+(\.[0-9]*)?\z"
+# An optional sign, digits and an optional fractional part; group 1 is the whole part.
+INTEGER_TEXT = r"\A([+-]?[0-9]+)(\.[0-9]*)?\z"
 # A decimal number with an optional exponent.
 DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -35,9 +35,8 @@ def parse_int(c: Column | str) -> Column:
     Text outside the 32-bit range, or anything that is not an optionally signed
     number with an optional fraction ('1,200', '12a', ''), gives NULL.
     """
-    t = strip_ws(c)
-    whole = F.regexp_extract(t, r"\A([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(INTEGER_TEXT), whole.try_cast("int"))
+    whole = F.regexp_extract(strip_ws(c), INTEGER_TEXT, 1)
+    return whole.try_cast("int")
 
 
 def parse_double(c: Column | str) -> Column:
