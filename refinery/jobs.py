@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators import estimates, quality, reports
 from refinery.operators.allocate import running_total as running_total_op
-from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, typed_casts, union_feeds
+from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, typed_casts
 from refinery.operators.enrich import dated_rate_join, decode_flag, flag_lookup, size_band
 from refinery.functions import initial
 from refinery.plans import bronze, silver
@@ -136,30 +136,30 @@ def conform_feed_b(spark: SparkSession, folder: str) -> DataFrame:
     return silver.conformed_feed_b(read_inputs(spark, folder))
 
 
-def union_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
+def conformed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return silver.conformed_union(read_inputs(spark, folder))
 
 
-def decode_flag_job(spark: SparkSession, folder: str) -> DataFrame:
+def decoded_flags(spark: SparkSession, folder: str) -> DataFrame:
     flags = read_inputs(spark, folder).flags
     return flags.select("ClientNumber", decode_flag("ClientSecuredInd").alias("ClientSecuredIND"))
 
 
-def size_band_job(spark: SparkSession, folder: str) -> DataFrame:
+def banded_rows(spark: SparkSession, folder: str) -> DataFrame:
     u = silver.conformed_union(read_inputs(spark, folder))
     return size_band(u).select("NumberOfEmployees", "EnterprizeSize")
 
 
-def dated_rate_join_job(spark: SparkSession, folder: str) -> DataFrame:
+def rate_joined_rows(spark: SparkSession, folder: str) -> DataFrame:
     i = read_inputs(spark, folder)
     return dated_rate_join(silver.conformed_union(i), i.rates).select(*CONFORMED_COLUMNS, "ExchangeRate")
 
 
-def currency_convert_job(spark: SparkSession, folder: str) -> DataFrame:
+def converted_rows(spark: SparkSession, folder: str) -> DataFrame:
     return silver.converted(read_inputs(spark, folder)).select(*CONFORMED_COLUMNS, "AmountEUR")
 
 
-def flag_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_rows(spark: SparkSession, folder: str) -> DataFrame:
     i = read_inputs(spark, folder)
     return flag_lookup(silver.conformed_union(i), i.flags).select(*CONFORMED_COLUMNS, "ClientSecuredIND")
 

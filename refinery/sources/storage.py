@@ -10,6 +10,7 @@ earlier versions stay readable for audits. Nothing is deleted.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,18 @@ SUCCESS = "_SUCCESS"
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A local-mode session without the setting gets a fresh folder of its own, since there every
+    task runs on this machine; on a cluster the setting is required.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), *parts])
 
 

@@ -34,7 +34,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, type(x).__name__ if x is not None else "", x if not isinstance(x, float) else round(x, 2)) for x in row)
+    # doubles sort by 10 significant digits: distinct values stay apart, summation noise does not
+    return tuple((x is None, type(x).__name__ if x is not None else "", x if not isinstance(x, float) else float(f"{x:.10g}")) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:

@@ -19,12 +19,12 @@ JOBS = {
     "initial_code": jobs.initial_code,
     "conform_feed_a": jobs.conform_feed_a,
     "conform_feed_b": jobs.conform_feed_b,
-    "union_feeds": jobs.union_feeds_job,
-    "decode_flag": jobs.decode_flag_job,
-    "size_band": jobs.size_band_job,
-    "dated_rate_join": jobs.dated_rate_join_job,
-    "currency_convert": jobs.currency_convert_job,
-    "flag_lookup": jobs.flag_lookup_job,
+    "union_feeds": jobs.conformed_rows,
+    "decode_flag": jobs.decoded_flags,
+    "size_band": jobs.banded_rows,
+    "dated_rate_join": jobs.rate_joined_rows,
+    "currency_convert": jobs.converted_rows,
+    "flag_lookup": jobs.flagged_rows,
     "running_total": jobs.running_total,
     "secured_by_client": jobs.secured_by_client,
     "allocation_check": jobs.allocation_check,
