@@ -9,6 +9,8 @@ and the ids are joined back by position. The result equals encoding the whole te
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +21,13 @@ from refinery.llm.words import Words
 #: Distinct chunks that one Python worker remembers between batches; it forgets all when full.
 REMEMBERED = 300_000
 _MARK = "▁"
+#: Letters of ASCII and Latin-1, which every Unicode version lower-cases and composes alike, with
+#: at most one full stop or comma after them.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+
+
+#: How byte-level vocabularies write the bytes that have no visible Latin-1 character.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class MarkedWords(Words):
@@ -43,6 +52,11 @@ class MarkedWords(Words):
         self.starts = starts + ~first[starts]
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as unsigned 32-bit integers."""
+    return array("I", ids).tobytes()
+
+
 class ChunkTable:
     """Encodes texts with one tokenizer; distinct chunks go to its library once."""
 
@@ -52,7 +66,7 @@ class ChunkTable:
         self.known: dict[bytes, bytes] = {}
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """Each chunk's ids as little-endian unsigned 32-bit integers."""
+        """Each chunk's ids, packed."""
         raise NotImplementedError
 
     def look_up(self, chunks: list[bytes]) -> list[bytes]:
@@ -67,9 +81,9 @@ class ChunkTable:
         """All ids of the texts in one array, and where each text's ids begin and end in it."""
         words = self.split(texts)
         _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        parts = self.look_up([words.word(i) for i in first])
+        parts = self.look_up(words.take(first))
         size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        table = np.frombuffer(b"".join(parts), "<u4")
+        table = np.frombuffer(b"".join(parts), np.uint32)
         counts = size[which]
         ends = np.concatenate([[0], np.cumsum(counts)])
         begin = (np.cumsum(size) - size)[which]
@@ -86,15 +100,33 @@ class WordBpe(ChunkTable):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        probe = "a b\nc\td"
+        self.letters: dict[str, bytes] = {}
+        probe = "A b\nÇa\tstehtß."
         if self._ids([probe]) != [sum(self._ids(probe.split()), [])]:
             raise ValueError(f"{path}: white space is part of its tokens, so words can't be encoded alone")
+        # Whether a plain word is lower-cased and merged apart from the mark after it.
+        self.merges_alone = self._ids(["Çaß.", "AB,"]) == [self._merge("çaß") + self._merge("."), self._merge("ab") + self._merge(",")]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merge(self, word: str) -> list[int]:
+        """The library's merges alone, without its normalizer and splitter, for a word that needs neither."""
+        return [x.id for x in self.library.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+
+    def _plain(self, word: str) -> bytes:
+        found = self.letters.get(word)
+        if found is None:
+            if len(self.letters) >= REMEMBERED:
+                self.letters.clear()
+            found = self.letters[word] = packed(self._merge(word))
+        return found
+
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        return [np.array(x, "<u4").tobytes() for x in self._ids([c.decode() for c in chunks])]
+        texts = [c.decode() for c in chunks]
+        plain = [_PLAIN.fullmatch(t) if self.merges_alone else None for t in texts]
+        rest = iter(self._ids([t for t, m in zip(texts, plain, strict=True) if not m]))
+        return [self._plain(m[1].lower()) + (self._plain(m[2]) if m[2] else b"") if m else packed(next(rest)) for m in plain]
 
     def vocabulary(self) -> list[str]:
         """The text of every vocabulary entry."""
@@ -121,7 +153,7 @@ class Pieces(ChunkTable):
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         found = self.library.encode([c.decode() for c in chunks], num_threads=1)
         # An empty chunk is one space that ends a text; the library encodes an empty text as nothing.
-        return [np.array(x if c else [self.library.piece_to_id(_MARK)], "<u4").tobytes() for c, x in zip(chunks, found, strict=True)]
+        return [packed(x if c else [self.library.piece_to_id(_MARK)]) for c, x in zip(chunks, found, strict=True)]
 
     def vocabulary(self) -> list[str]:
         return [self.library.id_to_piece(i).replace(_MARK, "", 1) for i in range(self.library.get_piece_size())]

@@ -24,7 +24,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = chunk_table(model)
-        for batch in text_slices(batches, most=4 << 20):
+        for batch in text_slices(batches, most=8 << 20):
             ids, bounds = table.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "ids"])

@@ -24,7 +24,7 @@ def whole_tokens(tokenizer: str) -> np.ndarray:
     words = table.split(strings)
     single = words.counts == 1
     at = words.bounds[:-1][single]
-    alone = [len(x) == 4 for x in table.encode_chunks([words.word(i) for i in at])]
+    alone = [len(x) == 4 for x in table.encode_chunks(words.take(at))]
     return np.unique(words.hashes()[at[alone]])
 
 
@@ -50,7 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_column:
             counts = np.ones(len(words), np.int64)
             rest = np.flatnonzero(whole.value[at] != hashes) if len(whole.value) else np.arange(len(words))
             _, first, which = np.unique(hashes[rest], return_index=True, return_inverse=True)
-            parts = table.look_up([words.word(i) for i in rest[first]])
+            parts = table.look_up(words.take(rest[first]))
             counts[rest] = (np.fromiter(map(len, parts), np.int64, len(parts)) // 4)[which]
             n = np.diff(np.concatenate([[0], np.cumsum(counts)])[words.bounds])
             size = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())

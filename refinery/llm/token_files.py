@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, before = chunk_table(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, most=4 << 20):
+        for batch in text_slices(batches, most=8 << 20):
             ids, bounds = table.encode(batch.column("text"))
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))

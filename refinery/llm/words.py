@@ -75,8 +75,10 @@ class Words:
         """Words in each text."""
         return np.diff(self.bounds)
 
-    def word(self, i: int) -> bytes:
-        return self.data[self.starts[i] : self.ends[i]].tobytes()
+    def take(self, which: np.ndarray) -> list[bytes]:
+        """The words at these positions."""
+        data = self.data.tobytes()
+        return [data[a:b] for a, b in zip(self.starts[which].tolist(), self.ends[which].tolist(), strict=True)]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""
@@ -90,8 +92,8 @@ class Words:
             h[left] = mix(h[left] ^ (lanes[at] & _KEEP[np.minimum(rest, 8)]))
             more = rest > 8
             left, at, rest = left[more], at[more] + 8, rest[more] - 8
-        for i in np.flatnonzero(size > _LONG_WORD):
-            h[i] = xxhash.xxh64_intdigest(self.word(i))
+        long = np.flatnonzero(size > _LONG_WORD)
+        h[long] = np.array([xxhash.xxh64_intdigest(x) for x in self.take(long)], np.uint64)
         return h
 
     def windows(self, hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
