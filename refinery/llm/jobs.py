@@ -6,18 +6,27 @@ Tokenizer files are looked up in the folder that the environment variable TOKENI
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.llm.contamination import find_items
 from refinery.llm.near_fingerprints import group_near_copies
 from refinery.llm.piece_codec import decode_pieces, encode_pieces
+from refinery.llm.pseudonyms import replace_personal_values
+from refinery.llm.quality_rules import judge_quality
+from refinery.llm.repeated_lines import drop_repeated_lines
+from refinery.llm.repeated_passages import drop_repeated_passages
 from refinery.llm.token_counts import count_tokens
 from refinery.llm.token_files import ids_crc32, read_token_files, write_token_files
+from refinery.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from refinery.sources.storage import unique_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Documents with at least this probability count as toxic.
+TOXIC = 0.3
 
 
 def tokenizer_path(name: str) -> str:
@@ -56,3 +65,51 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is over 2,048 tokens."""
     return count_tokens(documents(spark, folder), tokenizer_path(WORD_TOKENIZER), limit=2048)
+
+
+def held_out() -> Column:
+    """The rows whose labels are never learned from: a quarter, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
+    """Fit the toxicity model on all labelled documents that aren't held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
+    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out."""
+    docs = documents(spark, folder)
+    found = score_toxicity(docs, toxicity_model(spark, docs, folder))
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    return judge_quality(documents(spark, folder))
+
+
+def personal_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with pseudonyms for its personal values.
+
+    The key comes from the environment variable PSEUDONYM_KEY; without it, a new one is made, and
+    values are linked within this run only.
+    """
+    return replace_personal_values(documents(spark, folder), os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the share of it that they contain."""
+    return find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document has, equal or one edit apart."""
+    return drop_repeated_lines(documents(spark, folder)).select("doc_id", "text", "n_dropped")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of 35 words found elsewhere, and a digest of the rest."""
+    found = drop_repeated_passages(documents(spark, folder), length=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

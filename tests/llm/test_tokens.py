@@ -14,7 +14,7 @@ ODD_TEXTS = [
     None, "", " ", "  ", "a ", " a", "a  b ", "a▁ b", "▁", "▁ ▁", "a▁  ▁b", "a \n b\t", "x\x85w \x1c q 　 c",
     "<|endoftext|> x<|endoftext|>y", "<s> </s> <unk> <0x0A>", "it's ﬁne é ́a\ń", "Σας ΟΔΟΣ. İstanbul", "日本語 text 🤷🏽 ok",
     "The cat sat. The cat sat.", "word " * 5000, "x" * 3000,
-]  # fmt: off
+]
 
 
 def path(name):
