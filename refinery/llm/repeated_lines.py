@@ -84,8 +84,13 @@ def _letters(line: str) -> int:
     return int(np.bitwise_xor.reduce(np.uint64(1) << (codes & np.uint32(63)).astype(np.uint64), initial=np.uint64(0)))
 
 
-def _segment_keys(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
-    """For each line: hashes of its own segments (``probe`` false) and of the substrings to look up."""
+def _segment_keys(docs: DataFrame, least_chars: int, edits: int, probe: bool) -> DataFrame:
+    """For each line: hashes of its own segments or, with ``probe``, of the substrings to look up."""
+
+    def cut(line: str) -> Iterator[tuple[int, int, int, int]]:
+        if probe:
+            return probes(len(line), edits)
+        return ((len(line), i, a, b) for i, (a, b) in enumerate(segments(len(line), edits)))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, seen = xxhash.xxh64_intdigest, set()
@@ -100,22 +105,18 @@ def _segment_keys(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
                         if len(seen) >= _REMEMBERED:
                             seen.clear()
                         seen.add(name)
-                        own = [(digest(line[a:b].encode(), len(line) * (edits + 1) + i), False) for i, (a, b) in enumerate(segments(len(line), edits))]
-                        looked_up = [(digest(line[a:b].encode(), n * (edits + 1) + i), True) for n, i, a, b in probes(len(line), edits)]
                         letters = _letters(line)
-                        rows += [(key, name, letters, probe) for key, probe in own + looked_up]
-                columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
-                numbers = [pa.array(np.array(c, np.uint64).view(np.int64)) for c in columns[:3]]
-                yield pa.RecordBatch.from_arrays([*numbers, pa.array(columns[3], pa.bool_())], names=["key", "line", "letters", "probe"])
+                        rows += [(digest(line[a:b].encode(), n * (edits + 1) + i), name, letters) for n, i, a, b in cut(line)]
+                numbers = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in numbers.T], names=["key", "line", "letters"])
 
-    return docs.select("text").mapInArrow(keys, "key long, line long, letters long, probe boolean")
+    return docs.select("text").mapInArrow(keys, "key long, line long, letters long").repartition("key").dropDuplicates(["key", "line"])
 
 
 def near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
     """Pairs of hashes (``a``, ``b``) of different lines within ``edits`` edits, each pair once."""
-    keys = _segment_keys(docs, least_chars, edits)
-    own = keys.where("not probe").select("key", "line", "letters").repartition("key").dropDuplicates(["key", "line"])
-    asked = keys.where("probe").select("key", F.col("line").alias("other"), F.col("letters").alias("others")).repartition("key").dropDuplicates(["key", "other"])
+    own = _segment_keys(docs, least_chars, edits, probe=False)
+    asked = _segment_keys(docs, least_chars, edits, probe=True).toDF("key", "other", "others")
     alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("others"))) <= 2 * edits
     pairs = own.join(asked, (own.key == asked.key) & (F.col("line") != F.col("other")) & alike)
     pairs = pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct().checkpoint()
