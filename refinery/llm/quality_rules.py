@@ -64,27 +64,27 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def quality_rules() -> dict[str, Column]:
     """What fails a text with words, by name; each is an expression over ``text_statistics``."""
     words = F.col("n_words")
-    share = lambda part: F.size(part) / words
+    over = lambda part, share: F.size(part) > share * words
     return {
-        "word_length": ~(F.col("word_chars") / words).between(2, 14),
+        "word_length": ~F.col("word_chars").between(2 * words, 14 * words),
         "symbols": F.col("n_symbols") > 0.1 * words,
         "duplicate_lines": F.col("n_dup_lines") > 0.5 * F.size("lines"),
-        "stutters": share(F.filter("words", lambda w, i: w == F.get(F.col("words"), i - 1))) > 0.3,
-        "words_without_letters": share(F.filter("words", lambda w: ~w.rlike("\\p{L}"))) > 0.2,
+        "stutters": over(F.filter("words", lambda w, i: w == F.get(F.col("words"), i - 1)), 0.3),
+        "words_without_letters": over(F.filter("words", lambda w: ~w.rlike("\\p{L}")), 0.2),
         "bullet_lines": F.size(F.filter("lines", lambda x: x.rlike("^\\s*[-*•]\\s"))) > 0.9 * F.size("lines"),
         "open_ends": F.size(F.filter("lines", lambda x: x.rlike("(\\.\\.\\.|…)\\s*$"))) > 0.3 * F.size("lines"),
         "capitals": F.length(F.regexp_replace("text", "\\P{Lu}+", "")) > 0.5 * F.col("word_chars"),
     }
 
 
-def order_rules(statistics: DataFrame, rules: Mapping[str, Column], rows: int = 1000) -> list[str]:
+def order_rules(docs: DataFrame, rules: Mapping[str, Column], rows: int = 1000, text_column: str = "text") -> list[str]:
     """The rules by how many texts they reject for the time they take, best first.
 
-    Both are measured on a sample of about ``rows`` rows. The order changes only the time that the
+    Both are measured on a sample of about ``rows`` documents. The order changes only the time that the
     cascade takes, never its verdicts.
     """
-    total = statistics.select(F.lit(1)).count()
-    sample = statistics.sample(min(1.0, rows / max(1, total)), seed=7).checkpoint()
+    share = min(1.0, rows / max(1, docs.count()))
+    sample = text_statistics(docs.select(F.lit(0).alias("id"), text_column).sample(share, seed=7), "id", text_column).checkpoint()
     sample.agg(F.max("n_words")).collect()
     worth = {}
     for name, fails in rules.items():
@@ -111,7 +111,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     statistics = text_statistics(docs, id_column, text_column)
     rules = quality_rules()
-    order = order_rules(statistics, rules)
+    order = order_rules(docs, rules, text_column=text_column)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = statistics.withColumn("base_failed", failed)
     return judged.select(id_column, *STATISTICS, "base_failed", F.when(F.col("base_failed"), False).otherwise(passes(rules, order)).alias("kept"))
