@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from refinery import CAP
 
 BLOCK_BITS = 16
+# What amounts are summed as, and the amount from which on they count as that much.
+EXACT = "decimal(38,10)"
+LARGEST = 1e20
 
 
 def tie_prefix(
@@ -48,7 +51,9 @@ def tie_prefix(
     ``order`` must be an integral column.
     """
     by = list(by)
-    aggs = [F.sum(value).alias("_tie_sum"), F.count(value).alias("_tie_cnt")]
+    # Decimal sums are exact and don't depend on row order, so a total of exactly the cap stays there.
+    exact = F.greatest(F.least(F.col(value), F.lit(LARGEST)), F.lit(-LARGEST)).cast(EXACT)
+    aggs = [F.sum(F.when(F.col(value).isNotNull(), exact)).alias("_tie_sum"), F.count(value).alias("_tie_cnt")]
     if rank_key is not None:
         aggs.append(F.min(rank_key).alias("_first_rk"))
     ties = df.groupBy(*by, order).agg(*aggs).withColumn("_block", F.shiftright(F.col(order).cast("bigint"), block_bits))
@@ -71,11 +76,13 @@ def tie_prefix(
 
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(b)) for c, b in zip([*by, "_block"], bkeys)])
     j = local.join(blocks, cond, "inner")
+    none = F.lit(0).cast(EXACT)
     before_cnt = F.coalesce(F.col("_pre_cnt"), F.lit(0)) + F.coalesce(F.col("_local_cnt"), F.lit(0))
-    before_sum = F.coalesce(F.col("_pre_sum"), F.lit(0.0)) + F.coalesce(F.col("_local_sum"), F.lit(0.0))
+    before_sum = F.coalesce(F.col("_pre_sum"), none) + F.coalesce(F.col("_local_sum"), none)
     before = F.when(before_cnt > 0, before_sum)
-    total = F.when(before_cnt + F.col("_tie_cnt") > 0, before_sum + F.coalesce(F.col("_tie_sum"), F.lit(0.0)))
-    out = [*by, order, "_tie_sum", "_tie_cnt", before.alias("_before"), total.alias("_total")]
+    total = F.when(before_cnt + F.col("_tie_cnt") > 0, before_sum + F.coalesce(F.col("_tie_sum"), none))
+    sums = [F.col("_tie_sum").cast("double"), before.cast("double"), total.cast("double")]
+    out = [*by, order, sums[0].alias("_tie_sum"), "_tie_cnt", sums[1].alias("_before"), sums[2].alias("_total")]
     if rank_key is not None:
         out.append("_first_rk")
     return j.select(*out)

@@ -1,6 +1,6 @@
 """Approximate aggregates with a stated error: distinct clients and amount percentiles.
 
-Both are sketches merged across partitions (HyperLogLog++ and Greenwald-Khanna summaries),
+Both are sketches merged across partitions (theta sketches and Greenwald-Khanna summaries),
 so a hot group costs one sketch, not its rows.
 """
 
@@ -9,30 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; a 5% bound is five deviations.
-DISTINCT_RSD = 0.01
-# Below this estimate a group is counted exactly: with few values a single hash collision in
-# the sketch is already a large relative error, and counting them exactly is cheap.
-EXACT_BELOW = 10_000
+# Entries of the distinct-count sketch as a power of two: exact up to that many clients, and a
+# relative standard deviation of 0.4% beyond.
+DISTINCT_ENTRIES = 16
 # Percentile summary accuracy: rank error at most rows / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_clients(conformed: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per client group: exact rows and an estimate of distinct client numbers.
-
-    Large groups get the sketch estimate; groups the sketch puts below ``exact_below`` are
-    counted exactly, so every group stays within the stated relative error.
-    """
-    est = conformed.groupBy("ClientGroup").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("ClientNumber", rsd).alias("_estimate"),
-    )
-    small = est.where(F.col("_estimate") < exact_below).select(F.col("ClientGroup").alias("_g"))
-    in_small = conformed.join(small, conformed["ClientGroup"].eqNullSafe(small["_g"]), "left_semi")
-    exact = in_small.groupBy(F.col("ClientGroup").alias("_eg")).agg(F.countDistinct("ClientNumber").alias("_exact"))
-    joined = est.join(exact, est["ClientGroup"].eqNullSafe(exact["_eg"]), "left")
-    return joined.select("ClientGroup", "rows", F.coalesce("_exact", "_estimate").cast("bigint").alias("clients_estimate"))
+def approx_distinct_clients(conformed: DataFrame, entries: int = DISTINCT_ENTRIES) -> DataFrame:
+    """Per client group: exact rows and an estimate of distinct client numbers from one sketch."""
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("ClientNumber", entries))
+    clients = F.coalesce(sketch.cast("bigint"), F.lit(0).cast("bigint"))
+    return conformed.groupBy("ClientGroup").agg(F.count(F.lit(1)).alias("rows"), clients.alias("clients_estimate"))
 
 
 def amount_quantiles(conformed: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

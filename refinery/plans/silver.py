@@ -37,26 +37,13 @@ def _observe(df: DataFrame, observations: dict[str, Observation] | None, stage:
     return df.observe(observations[stage], F.count(F.lit(1)).alias("rows"))
 
 
-def spread(df: DataFrame, key: str = "_rk") -> DataFrame:
-    """Hash-spread rows over the session's parallelism when the scan yields fewer partitions.
-
-    A feed delivered as a few large unsplittable files is read by a few tasks, which would
-    then also do all the parsing. Spreading by the stable row key keeps reruns identical.
-    A feed of many files already has enough partitions and is left alone (no shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target, key)
-    return df
-
-
 def conformed_feed_a(inputs: Inputs, keyed: bool = False) -> DataFrame:
-    raw = spread(with_row_key(inputs.feed_a, "a", "row_id"))
+    raw = with_row_key(inputs.feed_a, "a", "row_id")
     return conform(raw, FEED_A_FIELDS, keep=["_src", "_rk"] if keyed else [])
 
 
 def conformed_feed_b(inputs: Inputs, keyed: bool = False) -> DataFrame:
-    raw = spread(with_row_key(inputs.feed_b, "b"))
+    raw = with_row_key(inputs.feed_b, "b")
     return conform(raw, FEED_B_FIELDS, keep=["_src", "_rk"] if keyed else [])
 
 

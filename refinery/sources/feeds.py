@@ -124,10 +124,11 @@ class Inputs:
     flags: DataFrame
 
 
-# File names of the inputs inside a delivery folder.
+# The inputs inside a delivery folder. A feed may be one file, a folder of part files, or several of
+# either, such as ``source2.parquet`` and ``source2_late.parquet``.
 INPUT_FILES = {
-    "feed_a": "source1.parquet",
-    "feed_b": "source2.parquet",
+    "feed_a": "source1*.parquet",
+    "feed_b": "source2*.parquet",
     "rates": "exchange_rates.parquet",
     "flags": "client_secured_ind.parquet",
 }

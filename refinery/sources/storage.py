@@ -10,7 +10,6 @@ earlier versions stay readable for audits. Nothing is deleted.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +20,10 @@ SUCCESS = "_SUCCESS"
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    A local-mode session without the setting gets a fresh folder of its own, since there every
-    task runs on this machine; on a cluster the setting is required.
-    """
+    """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), which must be set."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return "/".join([base.rstrip("/"), *parts])
 
 
@@ -86,10 +77,13 @@ class TableStore:
     def version_path(self, layer: str, name: str, version: int) -> str:
         return f"{self.location(layer, name)}/v={version:06d}"
 
+    def next_version(self, layer: str, name: str) -> int:
+        """The number that the next write gets, after all versions begun so far."""
+        return max(self._all_versions(layer, name), default=0) + 1
+
     def write(self, df: DataFrame, layer: str, name: str, writer_options: dict[str, str] | None = None) -> int:
         """Write ``df`` as the next version of the table, fully replacing what readers see."""
-        existing = self._all_versions(layer, name)
-        version = (existing[-1] if existing else 0) + 1
+        version = self.next_version(layer, name)
         path = self.version_path(layer, name, version)
         w = df.write.format(self.fmt).mode("errorifexists")
         if writer_options:

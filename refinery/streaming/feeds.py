@@ -1,7 +1,7 @@
 """Streaming ingest and enrichment of the client feeds.
 
-Feeds are read with ``readStream`` and their fixed schemas, one part file per micro-batch,
-so files may arrive in any order. Sinks are exactly-once: file sinks keep a commit log that
+Feeds are read with ``readStream`` and their fixed schemas; files may arrive
+in any order. Sinks are exactly-once: file sinks keep a commit log that
 readers honour, and table updates made from ``foreachBatch`` are committed as new table
 versions keyed by the batch. Progress lives in a checkpoint folder, so a stopped query
 restarted on the same folders resumes without losing or repeating rows. Late rows of
@@ -26,15 +26,16 @@ from refinery.sources.storage import TableStore
 FEEDS = {"feed_a": (FEED_A_SCHEMA, "Source1"), "feed_b": (FEED_B_SCHEMA, "Source2")}
 
 
-def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw rows of one feed as a stream of its part files, with the fixed all-text schema."""
+def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw rows of one feed as a stream, with the fixed all-text schema.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
     schema, _ = FEEDS[feed]
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", INPUT_FILES[feed].replace(".parquet", "*.parquet"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{INPUT_FILES[feed]}")
 
 
 def run_available(writer, name: str | None = None) -> None:
