@@ -72,10 +72,16 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
-    """Fit the toxicity model on all labelled documents that aren't held out."""
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str, most_labels: int = 200_000) -> ToxicityModel:
+    """Fit the toxicity model on all labelled documents that aren't held out.
+
+    With more labels than ``most_labels``, about so many are taken, by a hash of the id. That bound lets
+    the labels go to every task, so that no text has to be shuffled.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    share = min(1.0, most_labels / max(1, labels.count()))
+    taken = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1_000_000 * share))
+    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
