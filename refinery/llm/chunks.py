@@ -18,8 +18,11 @@ import pyarrow as pa
 
 from refinery.llm.words import Words
 
-#: Distinct chunks that one Python worker remembers between batches; it forgets all when full.
-REMEMBERED = 300_000
+#: Distinct chunks that one Python worker remembers between batches, at about 40 bytes each; it
+#: forgets all when full.
+REMEMBERED = 2_000_000
+#: Distinct plain words whose merges it remembers as Python objects.
+REMEMBERED_WORDS = 300_000
 _MARK = "▁"
 #: Letters of ASCII and Latin-1, which every Unicode version lower-cases and composes alike, with
 #: at most one full stop or comma after them.
@@ -63,31 +66,45 @@ class ChunkTable:
     split = Words
 
     def __init__(self) -> None:
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Hashes of the known chunks, in order, and where in ``ids`` the ids of each are.
+        self.known, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         """Each chunk's ids, packed."""
         raise NotImplementedError
 
-    def look_up(self, chunks: list[bytes]) -> list[bytes]:
-        new = [c for c in chunks if c not in self.known]
-        if new and len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = chunks
-        self.known.update(zip(new, self.encode_chunks(new), strict=True))
-        return [self.known[c] for c in chunks]
+    def look_up(self, words: Words, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each distinct chunk's ids begin, and how many they are.
+
+        ``hashes`` are those of the distinct chunks, in order, and ``first`` a place of each in ``words``.
+        """
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes) if len(self.known) else np.arange(len(hashes))
+        if len(self.known) + len(new) > REMEMBERED:
+            self._forget()
+            at, new = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        if len(new):
+            parts = self.encode_chunks(words.take(first[new]))
+            size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            begins = len(self.ids) + np.cumsum(size) - size
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(parts), np.uint32)])
+            self.begins, self.sizes = np.insert(self.begins, at[new], begins), np.insert(self.sizes, at[new], size)
+            self.known = np.insert(self.known, at[new], hashes[new])
+            at = np.searchsorted(self.known, hashes)
+        return self.begins[at], self.sizes[at]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids begin and end in it."""
         words = self.split(texts)
-        _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        parts = self.look_up(words.take(first))
-        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        table = np.frombuffer(b"".join(parts), np.uint32)
-        counts = size[which]
+        hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        begins, sizes = self.look_up(words, hashes, first)
+        counts = sizes[which]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        begin = (np.cumsum(size) - size)[which]
-        ids = table[np.repeat(begin - ends[:-1], counts) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(begins[which] - ends[:-1], counts) + np.arange(ends[-1])]
         return ids, ends[words.bounds]
 
 
@@ -117,7 +134,7 @@ class WordBpe(ChunkTable):
     def _plain(self, word: str) -> bytes:
         found = self.letters.get(word)
         if found is None:
-            if len(self.letters) >= REMEMBERED:
+            if len(self.letters) >= REMEMBERED_WORDS:
                 self.letters.clear()
             found = self.letters[word] = packed(self._merge(word))
         return found

@@ -49,9 +49,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_column:
             at = np.minimum(np.searchsorted(whole.value, hashes), max(len(whole.value) - 1, 0))
             counts = np.ones(len(words), np.int64)
             rest = np.flatnonzero(whole.value[at] != hashes) if len(whole.value) else np.arange(len(words))
-            _, first, which = np.unique(hashes[rest], return_index=True, return_inverse=True)
-            parts = table.look_up(words.take(rest[first]))
-            counts[rest] = (np.fromiter(map(len, parts), np.int64, len(parts)) // 4)[which]
+            distinct, first, which = np.unique(hashes[rest], return_index=True, return_inverse=True)
+            counts[rest] = table.look_up(words, distinct, rest[first])[1][which]
             n = np.diff(np.concatenate([[0], np.cumsum(counts)])[words.bounds])
             size = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("id"), size, pa.array(n), pa.array(n > limit)], names=["id", "n_bytes", "n_tokens", "over_limit"])
