@@ -14,13 +14,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators import estimates, quality, reports
+from refinery.operators import audits, estimates, quality, reports
+from refinery.operators.allocate import client_shares, client_sums
 from refinery.operators.allocate import running_total as running_total_op
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, typed_casts
 from refinery.operators.enrich import dated_rate_join, decode_flag, flag_lookup, size_band
 from refinery.functions import initial
 from refinery.plans import bronze, silver
-from refinery.sources.feeds import FEED_B_SCHEMA, read_inputs
+from refinery.sources.feeds import FEED_B_SCHEMA, Inputs, read_inputs
 from refinery.sources.storage import TableStore, read_csv_export, shared_root
 
 
@@ -43,6 +44,10 @@ def _enriched(spark, folder) -> DataFrame:
     return silver.enriched(read_inputs(spark, folder), keyed=False)
 
 
+def _client_shares(spark, folder) -> DataFrame:
+    return client_shares(client_sums(_enriched(spark, folder)))
+
+
 # ---- bronze layer -------------------------------------------------------------------------
 
 
@@ -89,8 +94,7 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    run = silver.publish_silver(warehouse(spark, folder), read_inputs(spark, folder), export=False)
-    return reports.stage_counts(run.stage_counts, spark)
+    return silver.stage_counts(read_inputs(spark, folder))
 
 
 def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +190,13 @@ def capped_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_client_secured_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.client_secured_amount(_staged_silver(spark, folder), 6991)
+    """The secured amounts of client 6991, allocated within its groups up to its own number only."""
+    store, client = warehouse(spark, folder), 6991
+    rows = silver.enriched(read_inputs(spark, folder)).where(F.coalesce(F.col("ClientNumber") <= client, F.lit(True)))
+    groups = rows.where(F.col("ClientNumber") == client).select(F.col("ClientGroup").alias("_g")).distinct()
+    needed = rows.join(groups, rows["ClientGroup"].eqNullSafe(groups["_g"]), "left_semi")
+    staged = store.read("staging", "rows_of_client", store.write(needed, "staging", "rows_of_client"))
+    return reports.client_secured_amount(silver.allocate(staged), client)
 
 
 def report_size_m_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +224,7 @@ def original_total_by_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.group_exposure_summary(_staged_silver(spark, folder))
+    return reports.group_exposure_summary(_client_shares(spark, folder))
 
 
 def capped_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,13 +232,13 @@ def capped_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secured_by_client(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.secured_by_client(_staged_silver(spark, folder))
+    return reports.secured_by_client(_client_shares(spark, folder))
 
 
 def allocation_check(spark: SparkSession, folder: str) -> DataFrame:
     """The cap law per group; fails when a group without negative amounts breaks it."""
     store = warehouse(spark, folder)
-    checked = reports.allocation_check(_staged_silver(spark, folder))
+    checked = reports.allocation_check(_client_shares(spark, folder))
     version = store.write(checked, "audit", "allocation_check")
     result = store.read("audit", "allocation_check", version)
     broken = result.where(F.col("holds") == F.lit(False)).limit(5).collect()
@@ -341,6 +351,49 @@ def feed_b_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_rows(read_inputs(spark, folder).feed_b.select(*FEED_B_SCHEMA.fieldNames()))
 
 
+# ---- what the rules do to the data, and what others would give --------------------------------
+
+
+def group_headroom_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Cap headroom per client group and snapshot, if the cap applied to each snapshot alone."""
+    return audits.snapshot_headroom(_enriched(spark, folder))
+
+
+def client_flag_conflicts_in_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows that silver holds several times, as their client is both secured and not secured."""
+    i = read_inputs(spark, folder)
+    return audits.flag_conflicts(silver.converted(i), i.flags)
+
+
+def rate_gap_fill_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What carrying the last known rate forward would change, per currency and snapshot."""
+    i = read_inputs(spark, folder)
+    return audits.carried_rates(silver.conformed_union(i), i.rates)
+
+
+def exposure_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposure of clients that entered, left or changed between snapshots, per source."""
+    return audits.exposure_movement(silver.converted(read_inputs(spark, folder)))
+
+
+def client_group_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The client groups of each client over time, one row per unchanged period."""
+    return audits.group_history(silver.conformed_union(read_inputs(spark, folder)))
+
+
+def split_client_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Client groups written in several ways, each with a cap of its own, and the excess that gives."""
+    return audits.split_groups(client_sums(_enriched(spark, folder)))
+
+
+def bronze_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Store bronze, build silver from it, and compare the two by their SQL names."""
+    store = warehouse(spark, folder)
+    silver.publish_from_bronze(store, read_inputs(spark, folder), export=False)
+    feeds = Inputs(*[spark.table(f"bronze.{name}") for name in bronze.BRONZE_TABLES])
+    return audits.reconciliation(silver.conformed_union(feeds), spark.table("silver.Final"))
+
+
 # ---- estimates ----------------------------------------------------------------------------
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery import CAP
@@ -33,31 +33,24 @@ EXACT = "decimal(38,10)"
 LARGEST = 1e20
 
 
-def tie_prefix(
-    df: DataFrame,
-    by: Sequence[str],
-    order: str,
-    value: str,
-    rank_key: str | None = None,
-    block_bits: int = BLOCK_BITS,
-) -> DataFrame:
-    """Per tie (``by`` + ``order``, NULLs as values, NULL order first): the tie's own sum and
-    the running sum of all earlier ties of the partition.
-
-    Output columns: ``by``, ``order``, ``_tie_sum`` / ``_tie_cnt`` (sum and count of non-NULL
-    values in the tie), ``_before`` (sum over earlier ties, NULL when they hold no non-NULL
-    value), ``_total`` (running sum including the tie, NULL likewise) and, with ``rank_key``,
-    ``_first_rk``: the smallest ``rank_key`` of the tie, which names the tie's first row.
-    ``order`` must be an integral column.
-    """
-    by = list(by)
+def tie_sums(df: DataFrame, by: Sequence[str], order: str, value: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Per tie (``by`` + ``order``): ``_tie_sum`` and ``_tie_cnt``, the exact sum and the count of
+    non-NULL values, and the aggregates ``also``."""
     # Decimal sums are exact and don't depend on row order, so a total of exactly the cap stays there.
     exact = F.greatest(F.least(F.col(value), F.lit(LARGEST)), F.lit(-LARGEST)).cast(EXACT)
-    aggs = [F.sum(F.when(F.col(value).isNotNull(), exact)).alias("_tie_sum"), F.count(value).alias("_tie_cnt")]
-    if rank_key is not None:
-        aggs.append(F.min(rank_key).alias("_first_rk"))
-    ties = df.groupBy(*by, order).agg(*aggs).withColumn("_block", F.shiftright(F.col(order).cast("bigint"), block_bits))
+    total = F.sum(F.when(F.col(value).isNotNull(), exact))
+    return df.groupBy(*by, order).agg(total.alias("_tie_sum"), F.count(value).alias("_tie_cnt"), *also)
 
+
+def running_ties(ties: DataFrame, by: Sequence[str], order: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add ``_before`` and ``_total`` to the result of :func:`tie_sums`: the sum over the earlier ties
+    of the partition, without and with the tie, each NULL when it holds no non-NULL value.
+
+    NULL keys are values, and a NULL ``order``, which must be an integral column, comes first. The
+    ties are read twice.
+    """
+    by, carried = list(by), [c for c in ties.columns if c != "_tie_sum"]
+    ties = ties.withColumn("_block", F.shiftright(F.col(order).cast("bigint"), block_bits))
     earlier = Window.unboundedPreceding, -1
     in_block = Window.partitionBy(*by, "_block").orderBy(F.asc_nulls_first(order)).rowsBetween(*earlier)
     local = ties.withColumn("_local_sum", F.sum("_tie_sum").over(in_block)).withColumn(
@@ -82,10 +75,57 @@ def tie_prefix(
     before = F.when(before_cnt > 0, before_sum)
     total = F.when(before_cnt + F.col("_tie_cnt") > 0, before_sum + F.coalesce(F.col("_tie_sum"), none))
     sums = [F.col("_tie_sum").cast("double"), before.cast("double"), total.cast("double")]
-    out = [*by, order, sums[0].alias("_tie_sum"), "_tie_cnt", sums[1].alias("_before"), sums[2].alias("_total")]
-    if rank_key is not None:
-        out.append("_first_rk")
-    return j.select(*out)
+    return j.select(*carried, *[x.alias(n) for x, n in zip(sums, ["_tie_sum", "_before", "_total"])])
+
+
+def tie_prefix(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    value: str,
+    rank_key: str | None = None,
+    block_bits: int = BLOCK_BITS,
+) -> DataFrame:
+    """The running sums of each tie of ``df``, see :func:`running_ties`; with ``rank_key`` also
+    ``_first_rk``, the smallest ``rank_key`` of the tie, which names the tie's first row."""
+    also = [F.min(rank_key).alias("_first_rk")] if rank_key is not None else []
+    return running_ties(tie_sums(df, by, order, value, also), by, order, block_bits)
+
+
+def client_sums(rows: DataFrame) -> DataFrame:
+    """Per client group and client number of enriched rows: ``rows``, ``secured_rows``, ``eur_total``,
+    ``has_negative`` (among secured amounts) and the exact sum of secured amounts."""
+    secured = F.col("ClientSecuredIND") == F.lit(True)
+    marked = rows.select("ClientGroup", "ClientNumber", "AmountEUR", secured.alias("_on"), F.when(secured, F.col("AmountEUR")).alias("_secured"))
+    also = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_on"), F.lit(1))).alias("secured_rows"),
+        F.sum("AmountEUR").alias("eur_total"),
+        F.coalesce(F.max(F.col("_secured") < 0), F.lit(False)).alias("has_negative"),
+    ]
+    return tie_sums(marked, ["ClientGroup"], "ClientNumber", "_secured", also)
+
+
+def merged_sums(sums: DataFrame) -> DataFrame:
+    """Results of :func:`client_sums` put together, where a client may have several rows."""
+    added = [F.sum(c).alias(c) for c in ("_tie_sum", "_tie_cnt", "rows", "secured_rows", "eur_total")]
+    return sums.groupBy("ClientGroup", "ClientNumber").agg(*added, F.max("has_negative").alias("has_negative"))
+
+
+def client_shares(sums: DataFrame, cap: float = CAP) -> DataFrame:
+    """What :func:`capped_allocation` gives each client of a group in total, as ``secured_amount``.
+
+    That total follows from the sums of the client and of those before it, so no single row is
+    needed. ``secured_eur`` is the client's secured amount. The sums are stored first, as they are
+    read twice.
+    """
+    ties = running_ties(sums.checkpoint(), ["ClientGroup"], "ClientNumber")
+    left = F.greatest(F.lit(cap) - F.coalesce(F.col("_before"), F.lit(0.0)), F.lit(0.0))
+    share = F.when(F.col("_total").isNull(), F.lit(0.0)).when(F.col("_total") <= F.lit(cap), F.col("_tie_sum")).otherwise(left)
+    # Rows that aren't secured get 0, so a client that has one never has a NULL total.
+    given = F.when(F.col("secured_rows") == 0, F.lit(0.0)).when(F.col("rows") > F.col("secured_rows"), F.coalesce(share, F.lit(0.0))).otherwise(share)
+    columns = ["ClientGroup", "ClientNumber", "rows", "secured_rows", "eur_total", "has_negative"]
+    return ties.select(*columns, F.col("_tie_sum").alias("secured_eur"), given.alias("secured_amount"))
 
 
 def _attach_ties(df: DataFrame, ties: DataFrame, keys: Sequence[str]) -> DataFrame:

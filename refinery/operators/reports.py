@@ -70,21 +70,14 @@ def original_total_by_flag(silver: DataFrame) -> DataFrame:
     )
 
 
-def group_exposure_summary(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("ClientGroup").agg(
-        F.countDistinct("ClientNumber").alias("clients"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("AmountEUR").alias("eur_total"),
-        F.sum(F.when(_is_true("ClientSecuredIND"), F.col("AmountEUR"))).alias("secured_eur"),
-        F.sum("SecuredAmount").alias("allocated"),
-    )
-
-
-def group_allocation_totals(silver: DataFrame) -> DataFrame:
-    """Per client group: the secured euro amount and the allocated amount under the cap."""
-    return silver.groupBy("ClientGroup").agg(
-        F.sum(F.when(_is_true("ClientSecuredIND"), F.col("AmountEUR"))).alias("secured_eur"),
-        F.sum("SecuredAmount").alias("allocated"),
+def group_exposure_summary(shares: DataFrame) -> DataFrame:
+    """Per client group, from the shares of its clients: clients, rows, amounts and what the cap allows."""
+    return shares.groupBy("ClientGroup").agg(
+        F.count("ClientNumber").alias("clients"),
+        F.sum("rows").alias("rows"),
+        F.sum("eur_total").alias("eur_total"),
+        F.sum("secured_eur").alias("secured_eur"),
+        F.sum("secured_amount").alias("allocated"),
     )
 
 
@@ -97,27 +90,23 @@ def capped_groups(silver: DataFrame, cap: float = CAP) -> DataFrame:
     return g.where(F.col("secured_eur") > F.lit(cap)).withColumn("excess", F.col("secured_eur") - F.lit(cap))
 
 
-def secured_by_client(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("ClientGroup", "ClientNumber").agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(_is_true("ClientSecuredIND")).alias("secured_rows"),
-        F.sum("SecuredAmount").alias("secured_amount"),
-    )
+def secured_by_client(shares: DataFrame) -> DataFrame:
+    return shares.select("ClientGroup", "ClientNumber", "rows", "secured_rows", "secured_amount")
 
 
-def allocation_check(silver: DataFrame, cap: float = CAP, tolerance: float = TOLERANCE) -> DataFrame:
+def allocation_check(shares: DataFrame, cap: float = CAP, tolerance: float = TOLERANCE) -> DataFrame:
     """Per group with secured rows: whether the allocated total equals min(cap, secured total).
 
     ``holds`` is NULL for groups with a negative amount, where the law does not apply.
     """
     g = (
-        silver.where(_is_true("ClientSecuredIND"))
+        shares.where(F.col("secured_rows") > 0)
         .groupBy("ClientGroup")
         .agg(
-            F.count(F.lit(1)).alias("secured_rows"),
-            F.sum("AmountEUR").alias("secured_total"),
-            F.sum("SecuredAmount").alias("allocated"),
-            F.coalesce(F.max((F.col("AmountEUR") < 0).cast("int")) == 1, F.lit(False)).alias("has_negative"),
+            F.sum("secured_rows").alias("secured_rows"),
+            F.sum("secured_eur").alias("secured_total"),
+            F.sum("secured_amount").alias("allocated"),
+            F.max("has_negative").alias("has_negative"),
         )
     )
     expected = F.least(F.lit(cap), F.col("secured_total"))
@@ -168,16 +157,9 @@ def latest_client_snapshot(conformed: DataFrame) -> DataFrame:
             F.array_sort(F.collect_set("OriginalCurrency")).alias("currencies"),
         )
     )
-    w = Window.partitionBy("SourceSystem", "ClientNumber")
-    latest = per.withColumn("_latest", F.max("SnapshotDate").over(w)).where(F.col("SnapshotDate") == F.col("_latest"))
-    return latest.select(
-        "SourceSystem",
-        "ClientNumber",
-        F.col("SnapshotDate").alias("latest_snapshot"),
-        "rows",
-        "original_total",
-        "currencies",
-    )
+    at_latest = F.max_by(F.struct("rows", "original_total", "currencies"), "SnapshotDate").alias("_at")
+    latest = per.groupBy("SourceSystem", "ClientNumber").agg(F.max("SnapshotDate").alias("latest_snapshot"), at_latest)
+    return latest.select("SourceSystem", "ClientNumber", "latest_snapshot", "_at.*")
 
 
 def clients_in_both_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
@@ -260,7 +242,3 @@ def country_exposure(converted_feed_a: DataFrame) -> DataFrame:
 
 def loan_discount_mix(conformed: DataFrame) -> DataFrame:
     return conformed.groupBy("SourceSystem", "LoanCheck", "DiscountCheck").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def stage_counts(counts: dict[str, int], spark) -> DataFrame:
-    return spark.createDataFrame(list(counts.items()), "stage string, rows bigint")

@@ -2,22 +2,21 @@
 flag and size band, then share the group cap.
 
 Everything up to the allocation is one lazy chain of projections, a broadcast rate join
-and a flag join. :func:`publish_silver` materialises that chain once as a staging table
-(counting rows at each stage on the way, with observed metrics instead of extra jobs), runs
+and a flag join. :func:`publish_silver` materialises that chain once as a staging table, runs
 the allocation over the staged rows, commits the silver table and exports it as CSV.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.operators.allocate import capped_allocation
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, conform, union_feeds
 from refinery.operators.enrich import currency_convert, flag_lookup, size_band
+from refinery.plans.bronze import BRONZE_LAYER, BRONZE_TABLES, load_bronze, read_bronze
 from refinery.sources.feeds import Inputs, with_row_key
 from refinery.sources.storage import TableStore, export_csv
 
@@ -29,46 +28,36 @@ SILVER_LAYER = "silver"
 SILVER_TABLE = "Final"
 STAGING_LAYER = "staging"
 EXPORT_LAYER = "exports"
-
-
-def _observe(df: DataFrame, observations: dict[str, Observation] | None, stage: str) -> DataFrame:
-    if observations is None:
-        return df
-    return df.observe(observations[stage], F.count(F.lit(1)).alias("rows"))
+AUDIT_LAYER = "audit"
 
 
 def conformed_feed_a(inputs: Inputs, keyed: bool = False) -> DataFrame:
-    raw = with_row_key(inputs.feed_a, "a", "row_id")
+    raw = with_row_key(inputs.feed_a, "a", "row_id") if keyed else inputs.feed_a
     return conform(raw, FEED_A_FIELDS, keep=["_src", "_rk"] if keyed else [])
 
 
 def conformed_feed_b(inputs: Inputs, keyed: bool = False) -> DataFrame:
-    raw = with_row_key(inputs.feed_b, "b")
+    raw = with_row_key(inputs.feed_b, "b") if keyed else inputs.feed_b
     return conform(raw, FEED_B_FIELDS, keep=["_src", "_rk"] if keyed else [])
 
 
-def conformed_union(inputs: Inputs, keyed: bool = False, observations=None) -> DataFrame:
-    a = _observe(conformed_feed_a(inputs, keyed), observations, "feed_a")
-    b = _observe(conformed_feed_b(inputs, keyed), observations, "feed_b")
-    return _observe(union_feeds(a, b), observations, "union")
+def conformed_union(inputs: Inputs, keyed: bool = False) -> DataFrame:
+    return union_feeds(conformed_feed_a(inputs, keyed), conformed_feed_b(inputs, keyed))
 
 
-def converted(inputs: Inputs, keyed: bool = False, observations=None) -> DataFrame:
+def converted(inputs: Inputs, keyed: bool = False) -> DataFrame:
     """Conformed rows of both feeds with ``AmountEUR`` (rate fan-out included)."""
-    u = conformed_union(inputs, keyed, observations)
-    return _observe(currency_convert(u, inputs.rates, keep_rate_id=keyed), observations, "after_rates")
+    return currency_convert(conformed_union(inputs, keyed), inputs.rates, keep_rate_id=keyed)
 
 
-def enriched(inputs: Inputs, keyed: bool = True, observations: dict[str, Observation] | None = None) -> DataFrame:
+def enriched(inputs: Inputs, keyed: bool = True) -> DataFrame:
     """The 14 silver columns before allocation; with ``keyed`` also ``_rowkey``, unique per row.
 
     The row key hashes the raw row's key with the matched rate row, which is what tells
     fan-out rows of one feed row apart among rows flagged true. A 64-bit key keeps the
     per-tie minimum a hash aggregate with map-side combine.
     """
-    c = converted(inputs, keyed, observations)
-    f = _observe(flag_lookup(c, inputs.flags), observations, "after_flags")
-    s = _observe(size_band(f), observations, "after_bands")
+    s = size_band(flag_lookup(converted(inputs, keyed), inputs.flags))
     cols = [F.col(x) for x in ENRICHED_COLUMNS]
     if keyed:
         cols.append(F.xxhash64(F.col("_rk"), F.coalesce(F.col("_rate_id"), F.lit(""))).alias("_rowkey"))
@@ -87,9 +76,22 @@ def silver(inputs: Inputs) -> DataFrame:
     return allocate(enriched(inputs))
 
 
-def stage_enriched(store: TableStore, inputs: Inputs, observations=None) -> DataFrame:
+def stage_counts(inputs: Inputs, enriched_rows: DataFrame | None = None) -> DataFrame:
+    """Rows after each stage of the build, which expose lost rows and joins that multiply them.
+
+    Counts need few columns, so most of them come from the file footers. ``enriched_rows`` saves the
+    flag join where the enriched rows are stored already.
+    """
+    last = enriched(inputs, keyed=False) if enriched_rows is None else enriched_rows
+    frames = [conformed_feed_a(inputs), conformed_feed_b(inputs), conformed_union(inputs), converted(inputs), last]
+    counts = [df.count() for df in frames]
+    # The size band is a column rule and keeps every row of the flag join.
+    return inputs.feed_a.sparkSession.createDataFrame(list(zip(STAGES, [*counts, counts[-1]])), "stage string, rows bigint")
+
+
+def stage_enriched(store: TableStore, inputs: Inputs) -> DataFrame:
     """Write the keyed enriched rows once as a staging table and read them back."""
-    version = store.write(enriched(inputs, observations=observations), STAGING_LAYER, "silver_enriched")
+    version = store.write(enriched(inputs), STAGING_LAYER, "silver_enriched")
     return store.read(STAGING_LAYER, "silver_enriched", version)
 
 
@@ -103,24 +105,32 @@ class SilverRun:
     store: TableStore
     silver_version: int
     export_version: int
-    stage_counts: dict[str, int]
 
     def table(self) -> DataFrame:
         return self.store.read(SILVER_LAYER, SILVER_TABLE, self.silver_version)
 
 
 def publish_silver(store: TableStore, inputs: Inputs, export: bool = True) -> SilverRun:
-    """Build and commit the silver table, export it as headed CSV and count rows per stage.
+    """Build and commit the silver table, export it as headed CSV and store the rows of each stage.
 
     The enriched rows are written once to a staging table, which cuts the lineage before the
-    allocation reads them twice; the stage counts are gathered by that same write.
+    allocation reads them twice. The counts go to the table ``audit.silver_stage_counts``.
     """
-    tag = uuid.uuid4().hex[:8]
-    obs = {s: Observation(f"silver_{s}_{tag}") for s in STAGES}
-    staged = stage_enriched(store, inputs, observations=obs)
-    counts = {s: int(obs[s].get["rows"]) for s in STAGES}
+    staged = stage_enriched(store, inputs)
+    store.write(stage_counts(inputs, staged), AUDIT_LAYER, "silver_stage_counts")
     version = store.write(allocate(staged), SILVER_LAYER, SILVER_TABLE)
     export_version = 0
     if export:
         export_version = export_csv(store, store.read(SILVER_LAYER, SILVER_TABLE, version), EXPORT_LAYER, "silver_final")
-    return SilverRun(store, version, export_version, counts)
+    return SilverRun(store, version, export_version)
+
+
+def publish_from_bronze(store: TableStore, inputs: Inputs, export: bool = True) -> SilverRun:
+    """Replace the bronze tables by ``inputs``, whatever files those come from, build silver from the
+    stored tables, and name all five in SQL: ``bronze.Source1`` and so on, and ``silver.Final``."""
+    load_bronze(store, inputs)
+    run = publish_silver(store, read_bronze(store), export)
+    for name in BRONZE_TABLES:
+        store.name_in_sql(BRONZE_LAYER, name)
+    store.name_in_sql(SILVER_LAYER, SILVER_TABLE, run.silver_version)
+    return run

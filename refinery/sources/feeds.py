@@ -145,9 +145,19 @@ def input_specs(folder: str) -> dict[str, SourceSpec]:
     }
 
 
-def read_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """Read the four inputs of a delivery folder with their declared schemas."""
-    specs = input_specs(folder)
+def csv_specs(folder: str) -> dict[str, SourceSpec]:
+    """Specs for a delivery whose feed A, rates and flags are headed CSV files, the flags with semicolons."""
+    base, quoted = folder.rstrip("/"), {"multiLine": "true", "escape": '"'}
+    return input_specs(folder) | {
+        "feed_a": SourceSpec("Source1", f"{base}/source1*.csv", "csv", FEED_A_SCHEMA, quoted),
+        "rates": SourceSpec("Exchange_Rates", f"{base}/exchange_rates.csv", "csv", RATES_SCHEMA, quoted),
+        "flags": SourceSpec("Client_Secured_Ind", f"{base}/client_secured_ind.csv", "csv", FLAGS_SCHEMA, quoted | {"sep": ";"}),
+    }
+
+
+def read_inputs(spark: SparkSession, folder: str, specs: dict[str, SourceSpec] | None = None) -> Inputs:
+    """Read the four inputs of a delivery with their declared schemas, by default all Parquet in ``folder``."""
+    specs = specs or input_specs(folder)
     return Inputs(
         feed_a=read_source(spark, specs["feed_a"]),
         feed_b=read_source(spark, specs["feed_b"]).select(*FEED_B_SCHEMA.fieldNames()),

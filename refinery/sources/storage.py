@@ -110,6 +110,16 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.load(self.version_path(layer, name, version))
 
+    def name_in_sql(self, layer: str, name: str, version: int | None = None) -> None:
+        """Let SQL read a version (by default the newest) as ``layer.name``.
+
+        The name is a view, so it moves to another version at once and holds no data. It belongs to
+        the session's catalog: the store that was named last is the one that SQL reads.
+        """
+        version = version or self.versions(layer, name)[-1]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {self.fmt}.`{self.version_path(layer, name, version)}`")
+
     def history(self, layer: str, name: str) -> DataFrame:
         """One row per committed version: version number and its row count."""
         rows = []

@@ -249,6 +249,47 @@ STATEMENTS = {
         "SELECT OriginalCurrency, SnapshotDate, count(*) AS rows, sum(OriginalAmount) AS original_total FROM rated "
         "WHERE OriginalCurrency IS DISTINCT FROM 'EUR' AND ExchangeRate IS NULL GROUP BY ALL"
     ),
+    "group_headroom_by_snapshot": with_steps(
+        "SELECT ClientGroup, SnapshotDate, count(*) FILTER (WHERE ClientSecuredIND) AS secured_rows, "
+        "coalesce(sum(AmountEUR) FILTER (WHERE ClientSecuredIND), 0) AS secured_eur, "
+        "500000 - coalesce(sum(AmountEUR) FILTER (WHERE ClientSecuredIND), 0) AS headroom FROM enriched GROUP BY ALL"
+    ),
+    "client_flag_conflicts_in_silver": with_steps(
+        "SELECT SourceSystem, ClientGroup, c.ClientNumber, SnapshotDate, OriginalAmount, OriginalCurrency, AmountEUR, n AS silver_rows, "
+        "AmountEUR * (n - 1) AS extra_eur FROM converted c JOIN (SELECT ClientNumber, count(*) AS n "
+        "FROM (SELECT DISTINCT * FROM client_secured_ind) GROUP BY ClientNumber "
+        "HAVING bool_or(ClientSecuredInd = 'Y') AND bool_or(ClientSecuredInd = 'N')) f ON c.ClientNumber = f.ClientNumber"
+    ),
+    "rate_gap_fill_preview": with_steps(
+        "SELECT OriginalCurrency, SnapshotDate, day AS rate_date, rate AS carried_rate, count(*) AS rows, sum(OriginalAmount) AS passed_eur, "
+        "sum(filled) AS filled_eur, sum(filled) - sum(OriginalAmount) AS difference FROM ("
+        f"SELECT c.*, r.day, r.rate, {_round_cents('(c.OriginalAmount * r.rate)')} AS filled FROM conformed c ASOF JOIN ("
+        "SELECT Currency, SnapshotDate AS day, min(ExchangeRate) AS rate FROM exchange_rates WHERE ExchangeRate IS NOT NULL GROUP BY ALL) r "
+        "ON c.OriginalCurrency = r.Currency AND c.SnapshotDate >= r.day) WHERE day < SnapshotDate AND OriginalCurrency <> 'EUR' GROUP BY ALL"
+    ),
+    "exposure_movement": with_steps(
+        "SELECT s.SourceSystem, s.SnapshotDate, s.previous_snapshot, coalesce(sum(p.eur), 0) AS opening_eur, "
+        "count(*) FILTER (WHERE p.eur IS NULL) AS entered_clients, coalesce(sum(n.eur) FILTER (WHERE p.eur IS NULL), 0) AS entered_eur, "
+        "count(*) FILTER (WHERE n.eur IS NULL) AS left_clients, coalesce(sum(p.eur) FILTER (WHERE n.eur IS NULL), 0) AS left_eur, "
+        "coalesce(sum(n.eur - p.eur), 0) AS changed_eur, coalesce(sum(n.eur), 0) AS closing_eur FROM "
+        "(SELECT *, lag(SnapshotDate) OVER (PARTITION BY SourceSystem ORDER BY SnapshotDate) AS previous_snapshot "
+        "FROM (SELECT DISTINCT SourceSystem, SnapshotDate FROM per_client)) s "
+        "JOIN (SELECT DISTINCT SourceSystem, ClientNumber FROM per_client) c ON s.SourceSystem IS NOT DISTINCT FROM c.SourceSystem "
+        "LEFT JOIN per_client n ON n.SourceSystem IS NOT DISTINCT FROM s.SourceSystem AND n.ClientNumber = c.ClientNumber AND n.SnapshotDate = s.SnapshotDate "
+        "LEFT JOIN per_client p ON p.SourceSystem IS NOT DISTINCT FROM s.SourceSystem AND p.ClientNumber = c.ClientNumber AND p.SnapshotDate = s.previous_snapshot "
+        "WHERE n.eur IS NOT NULL OR p.eur IS NOT NULL GROUP BY ALL".replace(
+            "per_client",
+            "(SELECT SourceSystem, ClientNumber, SnapshotDate, coalesce(sum(AmountEUR), 0) AS eur FROM converted "
+            "WHERE ClientNumber IS NOT NULL AND SnapshotDate IS NOT NULL GROUP BY ALL)",
+        )
+    ),
+    "bronze_silver_reconciliation": with_steps(
+        "SELECT b.*EXCLUDE (bronze_total), s.silver_rows, b.bronze_total, s.silver_total, s.silver_total - b.bronze_total AS extra_amount FROM "
+        "(SELECT SourceSystem, OriginalCurrency, SnapshotDate, count(*) AS bronze_rows, sum(OriginalAmount) AS bronze_total FROM conformed GROUP BY ALL) b "
+        "JOIN (SELECT SourceSystem, OriginalCurrency, SnapshotDate, count(*) AS silver_rows, sum(OriginalAmount) AS silver_total FROM enriched GROUP BY ALL) s "
+        "ON b.SourceSystem IS NOT DISTINCT FROM s.SourceSystem AND b.OriginalCurrency IS NOT DISTINCT FROM s.OriginalCurrency "
+        "AND b.SnapshotDate IS NOT DISTINCT FROM s.SnapshotDate"
+    ),
     "rate_key_duplicates": "SELECT Currency, SnapshotDate, count(*) AS copies, count(DISTINCT ExchangeRate) AS distinct_rates, "
     "count(DISTINCT ExchangeRate) > 1 AS conflicting FROM exchange_rates GROUP BY ALL HAVING count(*) >= 2",
     "conflicting_secured_flags": "SELECT ClientNumber, count(*) FILTER (WHERE ClientSecuredInd = 'Y') AS yes_rows, "

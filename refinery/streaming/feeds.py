@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators import reports
-from refinery.operators.allocate import capped_allocation
+from refinery.operators.allocate import client_shares, client_sums, merged_sums
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, conform, union_feeds
 from refinery.operators.enrich import dated_rate_join, flag_lookup, size_band, convert_amount
 from refinery.operators.quality import unconverted_rows
@@ -113,26 +112,22 @@ def snapshot_totals(spark: SparkSession, folder: str, rates: DataFrame, store: T
 def group_allocation(spark: SparkSession, folder: str, rates: DataFrame, flags: DataFrame, store: TableStore) -> DataFrame:
     """Keep each group's secured euro amount and capped allocation current as rows arrive.
 
-    Each micro-batch appends its enriched rows (in a folder named by the batch, so a replayed
-    batch replaces its own rows), then recomputes the allocation of the groups the batch
-    touched over all their stored rows: a late, lower client number can change the shares of
-    rows that arrived earlier. Untouched groups keep their stored totals; the merged table is
-    committed as one new version.
+    What is kept is one row of sums for each client of a group, whose size doesn't depend on how many
+    rows have arrived. A micro-batch adds its own sums to those of the batch before it, so a replayed
+    batch gives the same result. A late, lower client number changes the shares of later ones, which
+    is why shares are always taken from all sums.
     """
-    rows_path = f"{store.root}/stream/group_rows"
+
+    def table(batch_id: int) -> str:
+        return f"client_sums_{batch_id:09d}"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
-        written = spark.read.parquet(f"{rows_path}/batch={batch_id}")
-        all_rows = spark.read.parquet(rows_path).drop("batch")
-        touched = written.select(F.col("ClientGroup").alias("_g")).distinct()
-        in_touched = all_rows.join(touched, all_rows["ClientGroup"].eqNullSafe(touched["_g"]), "left_semi")
-        fresh = reports.group_allocation_totals(capped_allocation(in_touched))
-        if store.exists("stream", "group_allocation"):
-            old = store.read("stream", "group_allocation")
-            kept = old.join(touched, old["ClientGroup"].eqNullSafe(touched["_g"]), "left_anti")
-            fresh = kept.unionByName(fresh)
-        store.write(fresh, "stream", "group_allocation")
+        sums = client_sums(batch)
+        if batch_id:
+            sums = merged_sums(store.read("stream", table(batch_id - 1)).unionByName(sums))
+        kept = store.read("stream", table(batch_id), store.write(sums, "stream", table(batch_id)))
+        totals = client_shares(kept).groupBy("ClientGroup")
+        store.write(totals.agg(F.sum("secured_eur").alias("secured_eur"), F.sum("secured_amount").alias("allocated")), "stream", "group_allocation")
 
     s = enriched_stream(spark, folder, rates, flags)
     run_available(s.writeStream.foreachBatch(update).option("checkpointLocation", f"{store.root}/_checkpoints/group_allocation"))

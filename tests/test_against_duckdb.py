@@ -47,6 +47,11 @@ JOBS = {
     "onboarding_cohorts": jobs.onboarding_cohorts,
     "country_exposure": jobs.country_exposure,
     "loan_discount_mix": jobs.loan_discount_mix,
+    "group_headroom_by_snapshot": jobs.group_headroom_by_snapshot,
+    "client_flag_conflicts_in_silver": jobs.client_flag_conflicts_in_silver,
+    "rate_gap_fill_preview": jobs.rate_gap_fill_preview,
+    "exposure_movement": jobs.exposure_movement,
+    "bronze_silver_reconciliation": jobs.bronze_silver_reconciliation,
     "unconverted_amounts": jobs.unconverted_amounts,
     "rate_key_duplicates": jobs.rate_key_duplicates,
     "conflicting_secured_flags": jobs.conflicting_secured_flags,

@@ -77,7 +77,9 @@ def test_incremental_refresh_equals_full_build(spark, small):
     full = silver.silver(read_inputs(spark, small))
     cols = silver.SILVER_COLUMNS[:-1]
     assert_same_rows(_rows(merged, cols), _rows(full, cols), "refresh rows")
-    assert_same_rows(_rows(reports.secured_by_client(merged)), _rows(reports.secured_by_client(full)), "refresh shares")
+    secured, shares = F.count_if("ClientSecuredIND").alias("secured_rows"), F.sum("SecuredAmount").alias("secured_amount")
+    of_merged, of_full = (df.groupBy("ClientGroup", "ClientNumber").agg(F.count("*").alias("rows"), secured, shares) for df in (merged, full))
+    assert_same_rows(_rows(of_merged), _rows(of_full), "refresh shares")
     history = jobs.silver_table_history(spark, small)
     assert history.count() >= 2
 
