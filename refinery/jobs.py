@@ -21,7 +21,7 @@ from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_
 from refinery.operators.enrich import dated_rate_join, decode_flag, flag_lookup, size_band
 from refinery.functions import initial
 from refinery.plans import bronze, silver
-from refinery.sources.feeds import FEED_B_SCHEMA, Inputs, read_inputs
+from refinery.sources.feeds import FEED_B_SCHEMA, Inputs, input_specs, read_inputs
 from refinery.sources.storage import TableStore, read_csv_export, shared_root
 
 
@@ -80,7 +80,9 @@ def bronze_client_secured(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the delivered columns, load the bronze tables, check their schemas and list their columns."""
     store = warehouse(spark, folder)
+    bronze.check_delivered_columns(spark, input_specs(folder))
     bronze.load_bronze(store, read_inputs(spark, folder))
     return bronze.check_bronze_schemas(store)
 
@@ -415,13 +417,13 @@ def _stream_root(spark, folder) -> str:
 def feed_a_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from refinery.streaming.feeds import ingest_feed
 
-    return ingest_feed(spark, folder, "feed_a", _stream_root(spark, folder))
+    return ingest_feed(spark, folder, "feed_a", warehouse(spark, folder))
 
 
 def feed_b_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from refinery.streaming.feeds import ingest_feed
 
-    return ingest_feed(spark, folder, "feed_b", _stream_root(spark, folder))
+    return ingest_feed(spark, folder, "feed_b", warehouse(spark, folder))
 
 
 def silver_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,14 +460,16 @@ def silver_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from refinery.plans.incremental import refresh_in_two_steps
 
     store = warehouse(spark, folder)
-    version = refresh_in_two_steps(store, read_inputs(spark, folder))
+    _, version = refresh_in_two_steps(store, read_inputs(spark, folder))
     return store.read(silver.SILVER_LAYER, silver.SILVER_TABLE, version)
 
 
 def silver_table_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit every committed version of the silver table against the version before it."""
-    from refinery.plans.incremental import refresh_in_two_steps, version_audit
+    """Refresh the silver table, audit both new versions, and return the audits stored so far."""
+    from refinery.plans.incremental import audit_version, refresh_in_two_steps, version_audits
 
     store = warehouse(spark, folder)
-    refresh_in_two_steps(store, read_inputs(spark, folder))
-    return version_audit(store)
+    built, merged = refresh_in_two_steps(store, read_inputs(spark, folder))
+    audit_version(store, built)
+    audit_version(store, merged, base=built)
+    return version_audits(store)

@@ -120,17 +120,10 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {self.fmt}.`{self.version_path(layer, name, version)}`")
 
-    def history(self, layer: str, name: str) -> DataFrame:
-        """One row per committed version: version number and its row count."""
-        rows = []
-        for v in self.versions(layer, name):
-            rows.append(self.read(layer, name, v).select(F.lit(v).alias("version"), F.count(F.lit(1)).alias("rows")))
-        if not rows:
-            return self.spark.createDataFrame([], "version int, rows bigint")
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out
+    def read_versions(self, layer: str, name: str, versions: list[int] | None = None) -> DataFrame:
+        """The rows of several versions together, by default of all committed ones."""
+        wanted = self.versions(layer, name) if versions is None else versions
+        return self.spark.read.format(self.fmt).load([self.version_path(layer, name, v) for v in wanted])
 
 
 # CSV options that keep '' apart from NULL: NULL is written as \N and read back as NULL,

@@ -18,6 +18,7 @@ from refinery.operators.allocate import client_shares, client_sums, merged_sums
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, conform, union_feeds
 from refinery.operators.enrich import dated_rate_join, flag_lookup, size_band, convert_amount
 from refinery.operators.quality import unconverted_rows
+from refinery.plans.bronze import streamed_path
 from refinery.plans.silver import ENRICHED_COLUMNS
 from refinery.sources.feeds import FEED_A_SCHEMA, FEED_B_SCHEMA, INPUT_FILES, with_row_key
 from refinery.sources.storage import TableStore
@@ -44,12 +45,15 @@ def run_available(writer, name: str | None = None) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def ingest_feed(spark: SparkSession, folder: str, feed: str, sink_root: str) -> DataFrame:
-    """Append a feed's rows to its bronze table as they arrive; return the table's rows."""
+def ingest_feed(spark: SparkSession, folder: str, feed: str, store: TableStore) -> DataFrame:
+    """Append a feed's rows to its bronze table as they arrive; return the table's rows.
+
+    ``read_bronze(store, streamed=True)`` builds silver from what has arrived.
+    """
     schema, table = FEEDS[feed]
-    path = f"{sink_root}/bronze_stream/{table}"
+    path = streamed_path(store, table)
     stream = feed_stream(spark, folder, feed).select(*schema.fieldNames())
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{sink_root}/_checkpoints/ingest_{table}")
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{store.root}/_checkpoints/ingest_{table}")
     run_available(writer.outputMode("append").option("path", path))
     return spark.read.parquet(path)
 
