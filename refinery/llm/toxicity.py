@@ -87,6 +87,7 @@ class ToxicityModel:
 def fit_words(texts: DataFrame, prior: float = 0.1, least_z: float = 3.0, most_words: int = 50_000, drift: float = 0.1) -> ToxicityModel:
     """Word scores from all rows of ``text`` and ``toxic`` (1 or not).
 
+    A word counts once for each text, so that a text which repeats it is no more evidence than another.
     ``prior`` is the weight of the Dirichlet prior, which has the word shares of all texts, against
     the counts themselves. A word scores if its log-odds is ``least_z`` standard errors above zero. ``most_words`` bounds the model, and so what
     is sent to the executors, by keeping the words of the largest z.
@@ -96,7 +97,7 @@ def fit_words(texts: DataFrame, prior: float = 0.1, least_z: float = 3.0, most_w
         for batch in batches:
             found: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                found[toxic == 1].update(words_of(text))
+                found[toxic == 1].update(set(words_of(text)))
             both = list(found[0].keys() | found[1].keys())
             yield pa.RecordBatch.from_pydict({"word": both, "clean": [found[0][w] for w in both], "toxic": [found[1][w] for w in both]}, pa.schema({"word": pa.string(), "clean": pa.int64(), "toxic": pa.int64()}))
 

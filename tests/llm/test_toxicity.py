@@ -52,3 +52,11 @@ def test_odd_rows(spark):
     for training in (odd, odd.where("false")):
         found = score_toxicity(odd, fit_toxicity(training)).collect()
         assert len(found) == 4 and all(0 <= r.score <= 1 and r.passages == [] for r in found)
+
+
+def test_a_word_repeated_in_one_text_is_no_evidence(spark):
+    # Texts and labels are made up for the test.
+    rows = [(f"plain words about topic{i} today", 0) for i in range(40)] + [(f"you awful person number{i}", 1) for i in range(20)]
+    rows.append(("again " * 500, 1))
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "awful" in model.scores and "again" not in model.scores
