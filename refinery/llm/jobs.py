@@ -111,7 +111,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier document has, equal or one edit apart."""
+    """Every document without the lines that an earlier document has, equal or nearly so."""
     return drop_repeated_lines(documents(spark, folder)).select("doc_id", "text", "n_dropped")
 
 

@@ -4,6 +4,10 @@ Near lines are found by a segment-partition join. A line is split into one segme
 edits allowed, so a line within that distance holds one segment unchanged. Where it can stand depends
 on both lengths, which leaves few substrings to look up. Pairs that share a segment are verified by
 their edit distance.
+
+In long lines, whole words count as edits, one in WORDS_AN_EDIT, so that a line with a changed word is
+near. Such lines hold a run of words in common. Of each run that long, the same word groups are
+looked up whatever stands around it, so their number grows only with the line.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from pyspark.sql import functions as F
 SENT_LINES = 1_000_000
 _REMEMBERED = 1_000_000
 _LAST = 2**63 - 1
+#: A line may differ in one word of so many, rounded: in one from half as many words on.
+WORDS_AN_EDIT = 20
+#: Words in a group that is looked up.
+_GROUP = 6
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -50,9 +58,31 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     Only diagonals that far from the main one matter. Each is one integer whose bits mark its
     mismatches, all compared at once; the next mismatch is the lowest bit that is left.
     """
-    if abs(len(a) - len(b)) > edits:
+    return _within(*(np.frombuffer(s.encode("utf-32-le"), np.uint32) for s in (a, b)), edits)
+
+
+def word_edits(words: int) -> int:
+    """How many words may be changed, added or missing in a line, by the words of the longer one."""
+    return (words + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
+
+
+def within_word_edits(a: str, b: str) -> bool:
+    """Whether two lines differ in no more words than their length allows."""
+    numbers: dict[str, int] = {}
+    x, y = (np.array([numbers.setdefault(w, len(numbers)) for w in s.split(" ")]) for s in (a, b))
+    return _within(x, y, word_edits(max(len(x), len(y))))
+
+
+def _within(x: np.ndarray, y: np.ndarray, edits: int) -> bool:
+    if abs(len(x) - len(y)) > edits:
         return False
-    x, y = (np.frombuffer(s.encode("utf-32-le"), np.uint32) for s in (a, b))
+    # What both begin and end with needs no edits.
+    for _ in range(2):
+        unequal = x[: len(y)] != y[: len(x)]
+        same = int(unequal.argmax()) if unequal.any() else len(unequal)
+        x, y = x[same:][::-1], y[same:][::-1]
+    if max(len(x), len(y)) <= edits:
+        return True
     band = {}
     for d in range(-edits, edits + 1):
         begin, end = max(0, -d), min(len(x), len(y) - d)
@@ -84,8 +114,72 @@ def _letters(line: str) -> int:
     return int(np.bitwise_xor.reduce(np.uint64(1) << (codes & np.uint32(63)).astype(np.uint64), initial=np.uint64(0)))
 
 
-def _segment_keys(docs: DataFrame, least_chars: int, edits: int, probe: bool) -> DataFrame:
-    """For each line: hashes of its own segments or, with ``probe``, of the substrings to look up."""
+def _odd(hashes: np.ndarray) -> int:
+    """Which hashes come an odd number of times, in 64 bits."""
+    return int(np.bitwise_xor.reduce(np.uint64(1) << (hashes & np.uint64(63)), initial=np.uint64(0)))
+
+
+def _group_hashes(hashes: np.ndarray, edits: int) -> np.ndarray:
+    """Hashes of the word groups that are least in some window of a line.
+
+    A line of the fewest words that allow ``edits`` edits still has a run of ``run`` words unchanged.
+    A window is as long as that run, so both lines have its least group. More edits come with longer
+    runs, and what is least in a longer window is so in a shorter one too.
+    """
+    least = WORDS_AN_EDIT * edits - WORDS_AN_EDIT // 2
+    run = -(-(least - edits) // (edits + 1))
+    groups = np.zeros(len(hashes) - _GROUP + 1, np.uint64)
+    for i in range(_GROUP):
+        groups = (groups ^ hashes[i : i + len(groups)]) * np.uint64(0x9E3779B97F4A7C15)
+        groups ^= groups >> np.uint64(29)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(groups, run - _GROUP + 1).min(axis=1))
+
+
+def _word_keys(docs: DataFrame, least_chars: int) -> DataFrame:
+    """For each line that may differ in words: hashes of which it shares one with every such line."""
+
+    def cut(line: bytes) -> tuple[np.ndarray, int, int]:
+        words, digest = line.split(b" "), xxhash.xxh64_intdigest
+        n, found = len(words), []
+        if word_edits(n + 1) == 0:
+            return np.zeros(0, np.uint64), 0, 0
+        if word_edits(n) <= 1:
+            # One edit leaves the first or the last half of the shorter line unchanged.
+            for m in (n - 1, n):
+                found += [digest(b" ".join(words[: m // 2]), 2 * m), digest(b" ".join(words[n - m + m // 2 :]), 2 * m + 1)]
+        hashes, halves = np.array([digest(w) for w in words], np.uint64), np.array(found, np.uint64)
+        if word_edits(n + 2) >= 2:
+            halves = np.concatenate([halves, _group_hashes(hashes, max(2, word_edits(n)))])
+        return halves, _odd(hashes), word_edits(n)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for begin in range(0, len(batch), 500):
+                cuts, lines = [np.zeros(0, np.uint64)], [(0, 0, 0)]
+                for text in batch.column("text").slice(begin, 500).to_pylist():
+                    for line in (text or "").split("\n"):
+                        name = xxhash.xxh64_intdigest(data := line.encode(), 42)
+                        if len(line) < least_chars or name in seen:
+                            continue
+                        if len(seen) >= _REMEMBERED:
+                            seen.clear()
+                        seen.add(name)
+                        found, odd, edits = cut(data)
+                        cuts.append(found)
+                        lines.append((name, odd, edits))
+                of_line = np.repeat(np.array(lines, np.uint64), [len(c) for c in cuts], axis=0)
+                columns = [np.concatenate(cuts), *of_line.T]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=["key", "line", "odd", "edits"])
+
+    return docs.select("text").mapInArrow(keys, "key long, line long, odd long, edits long").repartition("key").dropDuplicates(["key", "line"])
+
+
+def _segment_keys(docs: DataFrame, least_chars: int, edits: int, probe: bool, words: bool) -> DataFrame:
+    """For each line: hashes of its own segments or, with ``probe``, of the substrings to look up.
+
+    With ``words``, lines are left out that may differ in two words for each edit: no edit changes more.
+    """
 
     def cut(line: str) -> Iterator[tuple[int, int, int, int]]:
         if probe:
@@ -100,7 +194,7 @@ def _segment_keys(docs: DataFrame, least_chars: int, edits: int, probe: bool) ->
                 for text in batch.column("text").slice(begin, 500).to_pylist():
                     for line in (text or "").split("\n"):
                         name = digest(line.encode(), 42)
-                        if len(line) < least_chars or name in seen:
+                        if len(line) < least_chars or name in seen or (words and word_edits(line.count(" ") + 1) >= 2 * edits):
                             continue
                         if len(seen) >= _REMEMBERED:
                             seen.clear()
@@ -113,13 +207,22 @@ def _segment_keys(docs: DataFrame, least_chars: int, edits: int, probe: bool) ->
     return docs.select("text").mapInArrow(keys, "key long, line long, letters long").repartition("key").dropDuplicates(["key", "line"])
 
 
-def near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
-    """Pairs of hashes (``a``, ``b``) of different lines within ``edits`` edits, each pair once."""
-    own = _segment_keys(docs, least_chars, edits, probe=False)
-    asked = _segment_keys(docs, least_chars, edits, probe=True).toDF("key", "other", "others")
+def near_lines(docs: DataFrame, least_chars: int, edits: int, words: bool = False) -> DataFrame:
+    """Pairs of hashes (``a``, ``b``) of different lines within ``edits`` edits, each pair once.
+
+    With ``words``, also pairs that differ in no more words than :func:`word_edits` allows.
+    """
+    own = _segment_keys(docs, least_chars, edits, False, words)
+    asked = _segment_keys(docs, least_chars, edits, True, words).toDF("key", "other", "others")
     alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("others"))) <= 2 * edits
     pairs = own.join(asked, (own.key == asked.key) & (F.col("line") != F.col("other")) & alike)
-    pairs = pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct().checkpoint()
+    pairs = pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
+    if words:
+        one = _word_keys(docs, least_chars)
+        two = one.toDF("key", "other", "others", "more")
+        alike = F.bit_count(F.col("odd").bitwiseXOR(F.col("others"))) <= 2 * F.greatest("edits", "more", F.lit(1))
+        pairs = pairs.union(one.join(two, (one.key == two.key) & (F.col("line") < F.col("other")) & alike).select("line", "other"))
+    pairs = pairs.distinct().checkpoint()
 
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("line").checkpoint()
     few = wanted.count() <= SENT_LINES
@@ -128,7 +231,8 @@ def near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(x, y, edits) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
+            texts = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
+            near = [(words and within_word_edits(x, y)) or within_edits(x, y, edits) for x, y in texts]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
@@ -139,7 +243,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20,
     """The input with each repeated line left only where it comes first, and ``n_dropped`` lines less.
 
     Documents are ordered by id, with null ids last. A line goes if an equal one stands earlier in its
-    document, or an equal or near one in an earlier document. Near lines of one document stay: tables
+    document, or an equal or near one in an earlier document. Lines are near within ``edits`` edits or, from
+    10 words on, if one word in 20 differs. Near lines of one document stay: tables
     and lists are made of them. Lines under ``least_chars`` characters stay too, as ordinary text
     repeats those. Rows with the same id don't count as earlier than each other. Every row comes back,
     with an empty text if all its lines went, and a null text stays null. An input column named
@@ -150,7 +255,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20,
     lines = rows.select("row", "place", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= least_chars)
     lines = lines.select("row", "place", F.xxhash64("line").alias("line"))
     first = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()
-    pairs = near_lines(rows, least_chars, edits)
+    pairs = near_lines(rows, least_chars, edits, words=True)
     near = pairs.union(pairs.select("b", "a")).toDF("line", "other").join(first.toDF("other", "near_first", "_"), "other")
     near = near.groupBy("line").agg(F.min("near_first").alias("near_first"))
     repeated = first.join(near, "line", "left").where("n > 1 or near_first < first").select("line", F.least("first", "near_first").alias("first"))

@@ -2,7 +2,7 @@
 
 import random
 
-from refinery.llm.repeated_lines import drop_repeated_lines, near_lines, within_edits
+from refinery.llm.repeated_lines import drop_repeated_lines, near_lines, within_edits, word_edits
 
 
 def distance(a, b):
@@ -44,6 +44,36 @@ def test_every_near_pair_is_found(spark):
         assert pairs.count() == pairs.distinct().count() == want > 30
 
 
+def test_changed_words_in_long_lines(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randrange(2, 10))) for _ in range(300)]
+    lines = set()
+    for n in [9, 10, 11, 28, 29, 30, 31, 49, 50, 70, 110, 205] * 3:
+        line = draw.choices(words, k=n)
+        lines.add(" ".join(line))
+        for _ in range(4):
+            other = list(line)
+            # Evenly spread, edits leave the shortest runs unchanged.
+            for i in range(edits := word_edits(n) + draw.randrange(2)):
+                at = min(len(other) - 1, (i + 1) * n // (edits + 1))
+                other[at : at + draw.randrange(2)] = draw.choices(words, k=draw.randrange(2))
+            lines.add(" ".join(other))
+    lines = sorted(lines)
+    split = [x.split(" ") for x in lines]
+    near = lambda a, b: abs(len(a) - len(b)) <= 12 and distance(a, b) <= word_edits(max(len(a), len(b)))
+    want = {(lines[i], lines[j]) for i in range(len(lines)) for j in range(i) if near(split[i], split[j]) or within_edits(lines[i], lines[j], 1)}
+    table = spark.createDataFrame([("\n".join(lines[i::7]),) for i in range(7)], "text string")
+    names = {r.h: r.t for r in spark.createDataFrame([(x,) for x in lines], "t string").selectExpr("t", "xxhash64(t) h").collect()}
+    found = [tuple(sorted((names[r.a], names[r.b]), reverse=True)) for r in near_lines(table, 8, 1, words=True).collect()]
+    assert len(found) == len(set(found)) and set(found) == want and len(want) > 60
+
+
+def test_a_changed_word_makes_no_new_line(spark):
+    line = "The committee will publish its full report on the harbour works next spring"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("harbour", "railway")), (3, line.replace("full report on the harbour", "plans for a"))], "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_documents(spark):
     a, b, c = "a line that is long enough", "another line, long enough too", "item 1 of a list in a text"
     rows = [
