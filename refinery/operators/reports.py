@@ -94,19 +94,20 @@ def secured_by_client(shares: DataFrame) -> DataFrame:
     return shares.select("ClientGroup", "ClientNumber", "rows", "secured_rows", "secured_amount")
 
 
-def allocation_check(shares: DataFrame, cap: float = CAP, tolerance: float = TOLERANCE) -> DataFrame:
+def allocation_check(silver: DataFrame, cap: float = CAP, tolerance: float = TOLERANCE) -> DataFrame:
     """Per group with secured rows: whether the allocated total equals min(cap, secured total).
 
+    Both are sums over the silver rows, so the check doesn't depend on how the cap was shared out.
     ``holds`` is NULL for groups with a negative amount, where the law does not apply.
     """
     g = (
-        shares.where(F.col("secured_rows") > 0)
+        silver.where(_is_true("ClientSecuredIND"))
         .groupBy("ClientGroup")
         .agg(
-            F.sum("secured_rows").alias("secured_rows"),
-            F.sum("secured_eur").alias("secured_total"),
-            F.sum("secured_amount").alias("allocated"),
-            F.max("has_negative").alias("has_negative"),
+            F.count(F.lit(1)).alias("secured_rows"),
+            F.sum("AmountEUR").alias("secured_total"),
+            F.sum("SecuredAmount").alias("allocated"),
+            F.coalesce(F.max(F.col("AmountEUR") < 0), F.lit(False)).alias("has_negative"),
         )
     )
     expected = F.least(F.lit(cap), F.col("secured_total"))

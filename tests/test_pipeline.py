@@ -96,6 +96,13 @@ def test_allocation_check_holds(spark, folders):
     assert out.where(F.col("holds") == F.lit(False)).count() == 0
 
 
+def test_allocation_check_fails_on_wrong_rows(spark, small, monkeypatch):
+    right = silver.capped_allocation
+    monkeypatch.setattr(silver, "capped_allocation", lambda rows: right(rows).withColumn("SecuredAmount", F.col("SecuredAmount") * 2))
+    with pytest.raises(AssertionError, match="cap law"):
+        jobs.allocation_check(spark, small)
+
+
 def test_estimates_within_bounds(spark, small):
     conformed = silver.conformed_union(read_inputs(spark, small))
     exact = dict(_rows(conformed.groupBy("ClientGroup").agg(F.countDistinct("ClientNumber"))))
