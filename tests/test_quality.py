@@ -102,3 +102,18 @@ def test_versions_are_compared_with_repeats(spark):
     assert _sorted(incremental.compare_versions(before, after)) == [(4, 3.0, 1.5, 2, 2)]
     assert _sorted(incremental.compare_versions(after, after.limit(0))) == [(0, 0.0, 0.0, 0, 4)]
     assert _sorted(incremental.compare_versions(after.limit(0), after.limit(0))) == [(0, 0.0, 0.0, 0, 0)]
+
+
+def test_one_file_without_a_declared_column_is_refused(spark, folders):
+    given, folder = read_inputs(spark, folders["sf0.001"]), unique_root(spark, "delivery")
+    given.feed_a.coalesce(1).write.parquet(f"{folder}/source1.parquet")
+    given.feed_b.write.parquet(f"{folder}/source2.parquet")
+    given.rates.write.parquet(f"{folder}/exchange_rates.parquet")
+    given.flags.write.parquet(f"{folder}/client_secured_ind.parquet")
+    bronze.check_delivered_columns(spark, input_specs(folder))
+    old = set(spark.read.parquet(f"{folder}/source1.parquet").inputFiles())
+    given.feed_a.drop("Location").limit(5).coalesce(1).write.mode("append").parquet(f"{folder}/source1.parquet")
+    (new,) = set(spark.read.parquet(f"{folder}/source1.parquet").inputFiles()) - old
+    with pytest.raises(ValueError) as error:
+        bronze.check_delivered_columns(spark, input_specs(folder))
+    assert str(error.value).endswith(f"mismatch: Source1: no column Location in {new}")
