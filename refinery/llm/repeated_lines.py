@@ -239,20 +239,22 @@ def near_lines(docs: DataFrame, least_chars: int, edits: int, words: bool = Fals
     return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long").checkpoint()
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, least_equal: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The input with each repeated line left only where it comes first, and ``n_dropped`` lines less.
 
     Documents are ordered by id, with null ids last. A line goes if an equal one stands earlier in its
     document, or an equal or near one in an earlier document. Lines are near within ``edits`` edits or, from
     10 words on, if one word in 20 differs. Near lines of one document stay: tables
-    and lists are made of them. Lines under ``least_chars`` characters stay too, as ordinary text
-    repeats those. Rows with the same id don't count as earlier than each other. Every row comes back,
+    and lists are made of them. Lines under ``least_chars`` characters go only for equal ones, and
+    stay if they are under ``least_equal`` or a single word, as ordinary text repeats those. Rows with the same id don't count as earlier than each other. Every row comes back,
     with an empty text if all its lines went, and a null text stays null. An input column named
     ``n_dropped`` is replaced.
     """
     order = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST))
     rows = docs.select(order.alias("place"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("row"))
-    lines = rows.select("row", "place", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= least_chars)
+    lines = rows.select("row", "place", F.explode(F.split("text", "\n")).alias("line"))
+    several = (F.length("line") >= least_equal) & F.trim("line").contains(" ")
+    lines = lines.where((F.length("line") >= least_chars) | several)
     lines = lines.select("row", "place", F.xxhash64("line").alias("line"))
     first = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()
     pairs = near_lines(rows, least_chars, edits, words=True)
@@ -263,21 +265,21 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20,
 
     @F.pandas_udf("text string, n_dropped long")
     def keep(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_kept(t, g, least_chars) for t, g in zip(texts, gone, strict=True)], columns=["text", "n_dropped"])
+        return pd.DataFrame([_kept(t, g, least_chars, least_equal) for t, g in zip(texts, gone, strict=True)], columns=["text", "n_dropped"])
 
     joined = docs.withColumn("__row", F.xxhash64(id_column, text_column)).join(later.toDF("__row", "__later"), "__row", "left")
     joined = joined.withColumn("__kept", keep(text_column, "__later"))
     return joined.withColumns({text_column: F.col("__kept.text"), "n_dropped": F.col("__kept.n_dropped")}).drop("__row", "__later", "__kept")
 
 
-def _kept(text: str | None, gone: Iterable[int] | None, least_chars: int) -> tuple[str | None, int]:
+def _kept(text: str | None, gone: Iterable[int] | None, least_chars: int, least_equal: int) -> tuple[str | None, int]:
     """The text without the lines whose hashes are in ``gone`` and without equal later lines."""
     if text is None:
         return None, 0
     drop = set() if gone is None else {int(x) % 2**64 for x in gone}
     lines, left, seen = text.split("\n"), [], set()
     for line in lines:
-        if len(line) >= least_chars:
+        if len(line) >= least_chars or (len(line) >= least_equal and " " in line.strip(" ")):
             if line in seen or (drop and xxhash.xxh64_intdigest(line.encode(), 42) in drop):
                 continue
             seen.add(line)

@@ -74,6 +74,12 @@ def test_a_changed_word_makes_no_new_line(spark):
     assert {r.doc_id: r.n_dropped for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_short_lines_go_only_for_equal_ones(spark):
+    rows = [(1, "All rights kept.\nOf.\n\nContinued...\nOn it"), (2, "All rights kept.\nOf.\n\nContinued...\nOn it"), (3, "All rights kept!")]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Of.\n\nContinued...\nOn it", 3: "All rights kept!"}
+
+
 def test_documents(spark):
     a, b, c = "a line that is long enough", "another line, long enough too", "item 1 of a list in a text"
     rows = [
