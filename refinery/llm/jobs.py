@@ -18,6 +18,8 @@ from refinery.llm.pseudonyms import replace_personal_values
 from refinery.llm.quality_rules import judge_quality
 from refinery.llm.repeated_lines import drop_repeated_lines
 from refinery.llm.repeated_passages import drop_repeated_passages
+from refinery.llm.resampling import resample_to_target
+from refinery.llm.secret_scan import BASE_RULES, find_secrets
 from refinery.llm.token_counts import count_tokens
 from refinery.llm.token_files import ids_crc32, read_token_files, write_token_files
 from refinery.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -119,3 +121,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of 35 words found elsewhere, and a digest of the rest."""
     found = drop_repeated_passages(documents(spark, folder), length=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: how many of each base kind, a digest of their places, and all places."""
+    found, base = find_secrets(documents(spark, folder)), [r.kind for r in BASE_RULES]
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(places(F.filter("secrets", lambda s: s.kind.isin(base))), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, base), digest, places(F.col("secrets")).alias("spans"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for how much their words and word pairs resemble the benchmark's."""
+    return resample_to_target(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), percent=25)

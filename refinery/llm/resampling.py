@@ -8,20 +8,18 @@ scores are a random draw without replacement, with probabilities in proportion t
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refinery.llm.words import text_slices
+from refinery.llm.words import crc32, text_slices, xxh64
 
 #: Bytes of text whose n-grams are interned together. Each takes about 60 bytes for a moment.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 #: Letters are lower-cased in A-Z; digits, letters and all that isn't ASCII make words; the rest parts them.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 _TAIL = np.array([(1 << 8 * k) - 1 for k in range(8)] + [2**64 - 1], np.uint64)
@@ -59,10 +57,10 @@ class NgramTable:
         self._intern(n_buckets)
 
     def _intern(self, n_buckets: int) -> None:
-        data, digest, n = self.data.tobytes(), xxhash.xxh64_intdigest, len(self.begins)
-        keys = np.fromiter((digest(data[a:b]) for a, b in zip(self.begins.tolist(), self.ends.tolist(), strict=True)), np.uint64, n)
+        n = len(self.begins)
+        keys = xxh64(self.data, self.begins, self.ends)
         size = 1 << max(4, (2 * n).bit_length())
-        owner = np.full(size, -1, np.int64)
+        owner = np.full(size, -1, np.int32)
         self.slots = (keys & np.uint64(size - 1)).astype(np.int64)
         left = np.arange(n)
         while len(left):
@@ -76,8 +74,7 @@ class NgramTable:
         self.counts = np.bincount(self.slots, minlength=size)
         self.buckets = np.zeros(size, np.int64)
         used = np.flatnonzero(owner >= 0)
-        spans = zip(self.begins[owner[used]].tolist(), self.ends[owner[used]].tolist(), strict=True)
-        self.buckets[used] = [zlib.crc32(data[a:b]) % n_buckets for a, b in spans]
+        self.buckets[used] = crc32(self.data, self.begins[owner[used]], self.ends[owner[used]]) % n_buckets
 
     def _same_bytes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the n-grams ``a[i]`` and ``b[i]`` have the same bytes, read eight at a time."""

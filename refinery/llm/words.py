@@ -7,7 +7,8 @@ Python object for each word unless it asks for one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,65 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+_PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
+
+
+def _by_size(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, out: np.ndarray, one: Callable[[bytes], int]) -> Iterator[tuple[int, np.ndarray]]:
+    """The spans of each size below 32 bytes, to be hashed together; longer ones get their hash from ``one``.
+
+    For words that is many times faster than one by one.
+    """
+    sizes = np.minimum(ends - begins, 32).astype(np.uint8)
+    order = np.argsort(sizes, kind="stable")
+    edges = np.searchsorted(sizes[order], np.arange(34))
+    for size in np.flatnonzero(np.diff(edges[:33])).tolist():
+        yield size, order[edges[size] : edges[size + 1]]
+    if len(long := order[edges[32] :]):
+        body = data.tobytes()
+        out[long] = [one(body[a:b]) for a, b in zip(begins[long].tolist(), ends[long].tolist(), strict=True)]
+
+
+def crc32(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The unsigned CRC-32 of each of these spans of bytes."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ np.uint32(0xEDB88320), table >> 1)
+    out = np.empty(len(begins), np.uint32)
+    for size, which in _by_size(data, begins, ends, out, zlib.crc32):
+        at, c = begins[which], np.full(len(which), 0xFFFFFFFF, np.uint32)
+        for i in range(size):
+            c = table[(c ^ data[at + i]) & 255] ^ c >> 8
+        out[which] = ~c
+    return out
+
+
+def xxh64(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The XXH64 of each of these spans of bytes; ``data`` goes on for eight bytes after the last."""
+    p1, p2, p3, p4, p5 = _PRIMES
+    lanes, halves = (np.ndarray((len(data) - 7,), kind, data, strides=(1,)) for kind in ("<u8", "<u4"))
+
+    def turn(x: np.ndarray, by: int) -> np.ndarray:
+        return (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+
+    out = np.empty(len(begins), np.uint64)
+    for size, which in _by_size(data, begins, ends, out, xxhash.xxh64_intdigest):
+        at, done = begins[which], 0
+        h = np.full(len(which), p5 + np.uint64(size))
+        for _ in range(size // 8):
+            h = turn(h ^ turn(lanes[at + done] * p2, 31) * p1, 27) * p1 + p4
+            done += 8
+        if size & 4:
+            h = turn(h ^ halves[at + done] * p1, 23) * p2 + p3
+            done += 4
+        for _ in range(size & 3):
+            h = turn(h ^ data[at + done] * p5, 11) * p1
+            done += 1
+        h = (h ^ (h >> np.uint64(33))) * p2
+        h = (h ^ (h >> np.uint64(29))) * p3
+        out[which] = h ^ (h >> np.uint64(32))
+    return out
+
+
 class Words:
     """The words of one column of texts; a null text has none.
 

@@ -7,9 +7,12 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 
 from refinery.llm.resampling import NgramTable, bucket_counts, resample_to_target
+from refinery.llm.words import crc32, xxh64
 
 
 def plain_features(text):
@@ -54,10 +57,19 @@ def test_draws_against_a_plain_version(spark):
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == plain_draw(docs, target, 97)
 
 
+def test_hashes_equal_those_of_the_library():
+    data = np.random.default_rng(1).integers(0, 256, 5000, np.uint8)
+    begins = np.arange(4000)
+    ends = begins + begins % 45
+    spans = [data[a:b].tobytes() for a, b in zip(begins, ends, strict=True)]
+    assert xxh64(data, begins, ends).tolist() == list(map(xxhash.xxh64_intdigest, spans))
+    assert crc32(data, begins, ends).tolist() == list(map(zlib.crc32, spans))
+
+
 def test_equal_keys_of_other_ngrams_do_no_harm(monkeypatch):
     texts = pa.array(["a b a b c", None, "abcdefghi abcdefghj abcdefghi"])
     want = NgramTable(texts, 2, 1000)
-    monkeypatch.setattr("refinery.llm.resampling.xxhash.xxh64_intdigest", lambda data: 5)
+    monkeypatch.setattr("refinery.llm.resampling.xxh64", lambda data, begins, ends: np.full(len(begins), 5, np.uint64))
     found = NgramTable(texts, 2, 1000)
     assert sorted(want.counts[want.counts > 0]) == sorted(found.counts[found.counts > 0])
     assert (want.buckets[want.slots] == found.buckets[found.slots]).all()
