@@ -43,9 +43,14 @@ class Columns:
         ends = np.stack([anchor * self.low, anchor * self.high])[:, order]
         rest_low, rest_high = (np.append(np.cumsum(x[::-1])[::-1], 0.0) for x in (ends.min(axis=0), ends.max(axis=0)))
         scores = np.zeros(len(rows))
-        for begin in range(0, len(order), _STEP):
+        for begin in range(0, len(order) if len(rows) else 0, _STEP):
             dims = order[begin : begin + _STEP]
-            scores += anchor[dims] @ self.values[dims[:, None], rows]
+            begin_row, end_row = rows[0], rows[-1] + 1
+            if end_row - begin_row < 4 * len(rows):
+                # Reading a dimension in one piece is faster than picking most of it.
+                scores += (anchor[dims] @ self.values[dims, begin_row:end_row])[rows - begin_row]
+            else:
+                scores += anchor[dims] @ self.values[dims[:, None], rows]
             done = begin + len(dims)
             left = wanted(scores + rest_low[done], scores + rest_high[done])
             if not left.all():

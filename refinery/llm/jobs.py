@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.contamination import find_items
 from refinery.llm.near_fingerprints import group_near_copies
-from refinery.llm.piece_codec import decode_pieces, encode_pieces
+from refinery.llm.piece_codec import round_trip_pieces
 from refinery.llm.pseudonyms import replace_personal_values
 from refinery.llm.quality_rules import judge_quality
 from refinery.llm.repeated_lines import drop_repeated_lines
@@ -48,8 +48,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text to SentencePiece ids, decode them, and return digests of both."""
-    model = tokenizer_path(PIECE_MODEL)
-    both = decode_pieces(encode_pieces(documents(spark, folder), model), model)
+    both = round_trip_pieces(documents(spark, folder), tokenizer_path(PIECE_MODEL))
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -34,6 +34,25 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
     return rows.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
+def round_trip_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The ids of each whole text, see :func:`encode_pieces`, and the text that they decode to in ``decoded``.
+
+    Both steps share one Python worker and one word table, and work on a few megabytes of text at a time.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = chunk_table(model)
+        for batch in text_slices(batches, most=2 << 20):
+            ids, bounds = table.encode(batch.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            decoded = [table.library.decode(ids[a:b].tolist()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(decoded, pa.string())], names=["id", "ids", "decoded"])
+
+    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(both, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_column)
+
+
 def decode_pieces(encoded: DataFrame, model: str, column: str = "ids") -> DataFrame:
     """The input with the text of each id array in ``decoded``, as the library's decode gives it.
 

@@ -17,10 +17,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.words import Words, mix, text_slices
+
 #: Lines whose texts are looked up by sending their hashes to every task, 8 bytes each.
 SENT_LINES = 1_000_000
 _REMEMBERED = 1_000_000
@@ -29,6 +32,7 @@ _LAST = 2**63 - 1
 WORDS_AN_EDIT = 20
 #: Words in a group that is looked up.
 _GROUP = 6
+_TAG = np.uint64(0x9E3779B97F4A7C15)
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -66,11 +70,23 @@ def word_edits(words: int) -> int:
     return (words + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
 
 
-def within_word_edits(a: str, b: str) -> bool:
-    """Whether two lines differ in no more words than their length allows."""
-    numbers: dict[str, int] = {}
-    x, y = (np.array([numbers.setdefault(w, len(numbers)) for w in s.split(" ")]) for s in (a, b))
-    return _within(x, y, word_edits(max(len(x), len(y))))
+def near_in_words(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """For each pair of lines, whether they differ in no more words than the longer one allows."""
+    x, y = Words(a), Words(b)
+    p, q = x.hashes(), y.hashes()
+    allowed = (np.maximum(x.counts, y.counts) + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
+    near = np.zeros(len(a), bool)
+    # Most near lines have changed words alone, which are counted for all pairs at once.
+    same_size = np.flatnonzero((x.counts == y.counts) & (x.counts > 0))
+    if len(same_size):
+        sizes = x.counts[same_size]
+        begins = np.cumsum(sizes) - sizes
+        step = np.arange(sizes.sum()) - np.repeat(begins, sizes)
+        unequal = p[np.repeat(x.bounds[same_size], sizes) + step] != q[np.repeat(y.bounds[same_size], sizes) + step]
+        near[same_size] = np.add.reduceat(unequal.astype(np.int64), begins) <= allowed[same_size]
+    for i in np.flatnonzero(~near & (allowed > 0) & (np.abs(x.counts - y.counts) <= allowed)).tolist():
+        near[i] = _within(p[x.bounds[i] : x.bounds[i + 1]], q[y.bounds[i] : y.bounds[i + 1]], int(allowed[i]))
+    return near
 
 
 def _within(x: np.ndarray, y: np.ndarray, edits: int) -> bool:
@@ -114,129 +130,201 @@ def _letters(line: str) -> int:
     return int(np.bitwise_xor.reduce(np.uint64(1) << (codes & np.uint32(63)).astype(np.uint64), initial=np.uint64(0)))
 
 
-def _odd(hashes: np.ndarray) -> int:
-    """Which hashes come an odd number of times, in 64 bits."""
-    return int(np.bitwise_xor.reduce(np.uint64(1) << (hashes & np.uint64(63)), initial=np.uint64(0)))
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of ``width`` values from each position on; shorter at the end."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.append(np.minimum(values[:-step], values[step:]), values[-step:])
+        done += step
+    return values
+
 
+class LineWords:
+    """The words of each line of some texts, as hashes, and keys by which near lines find each other.
 
-def _group_hashes(hashes: np.ndarray, edits: int) -> np.ndarray:
-    """Hashes of the word groups that are least in some window of a line.
+    Words are what spaces and tabs part. ``size`` is the number of words of each line.
+    """
 
-    A line of the fewest words that allow ``edits`` edits still has a run of ``run`` words unchanged.
-    A window is as long as that run, so both lines have its least group. More edits come with longer
-    runs, and what is least in a longer window is so in a shorter one too.
+    def __init__(self, lines: pa.Array):
+        self.words = Words(lines)
+        self.hashes, self.size = self.words.hashes(), self.words.counts
+        self.begins = self.words.bounds[:-1]
+
+    def odd(self) -> np.ndarray:
+        """For each line, which word hashes come an odd number of times, in 64 bits; an edit changes two at most."""
+        bits = np.append(np.uint64(1) << (self.hashes & np.uint64(63)), np.uint64(0))
+        found = np.bitwise_xor.reduceat(bits, self.begins) if len(self.begins) else np.zeros(0, np.uint64)
+        return np.where(self.size > 0, found, np.uint64(0))
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Lines and hashes, of which a line shares one with every line that it may be near to."""
+        edits = (self.size + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
+        one = np.flatnonzero((edits <= 1) & (self.size + 1 >= WORDS_AN_EDIT // 2))
+        parts = [self._halves(one, self.size[one] - 1), self._halves(one, self.size[one])]
+        several = np.where(self.size + 2 >= 3 * WORDS_AN_EDIT // 2, np.maximum(edits, 2), 0)
+        groups = self.words.windows(self.hashes, _GROUP)
+        of_word = np.repeat(several, self.size)
+        line_of_word = np.repeat(np.arange(len(self.size)), self.size)
+        ends = np.repeat(self.words.bounds[1:], self.size)
+        for allowed in np.unique(several[several > 0]).tolist():
+            at = np.flatnonzero(of_word == allowed)
+            run = _unchanged_run(allowed)
+            least = _least(groups[at], run - _GROUP + 1)
+            fits = at + run <= ends[at]
+            least, lines = least[fits], line_of_word[at[fits]]
+            # Neighbouring windows mostly have the same least group.
+            new = np.append(True, (least[1:] != least[:-1]) | (lines[1:] != lines[:-1]))[: len(least)]
+            parts.append((lines[new], least[new]))
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+    def _halves(self, lines: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of lines with ``size`` words or one more: hashes of the first and of the last half.
+
+        One edit leaves one of them unchanged in the shorter line.
+        """
+        odd = np.uint64(0xD6E8FEB86659FD93)
+        powers = np.cumprod(np.append(np.uint64(1), np.full(len(self.hashes), odd)))
+        inverse = np.cumprod(np.append(np.uint64(1), np.full(len(self.hashes), np.uint64(pow(int(odd), -1, 1 << 64)))))
+        sums = np.append(np.uint64(0), np.cumsum(self.hashes * powers[:-1]))
+        begins, ends = self.begins[lines], self.words.bounds[1:][lines]
+        both = []
+        for a, b, tag in ((begins, begins + size // 2, 0), (ends - size + size // 2, ends, 1)):
+            both.append(mix((sums[b] - sums[a]) * inverse[a] + (2 * size + tag).astype(np.uint64) * _TAG))
+        return np.tile(lines, 2), np.concatenate(both)
+
+
+def _unchanged_run(edits: int) -> int:
+    """Words that stay unchanged in a row in the shortest line that allows so many edits.
+
+    More edits come with longer lines and runs, and what is least in a longer window is so in a shorter one too.
     """
     least = WORDS_AN_EDIT * edits - WORDS_AN_EDIT // 2
-    run = -(-(least - edits) // (edits + 1))
-    groups = np.zeros(len(hashes) - _GROUP + 1, np.uint64)
-    for i in range(_GROUP):
-        groups = (groups ^ hashes[i : i + len(groups)]) * np.uint64(0x9E3779B97F4A7C15)
-        groups ^= groups >> np.uint64(29)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(groups, run - _GROUP + 1).min(axis=1))
+    return -(-(least - edits) // (edits + 1))
+
+
+def _new_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[tuple[list[str], list[int], list[int]]]:
+    """Lines that a task hasn't just seen at the same or an earlier place, with their hashes and places."""
+    seen: dict[int, int] = {}
+    for batch in batches:
+        for begin in range(0, len(batch), 500):
+            lines, names, places = [], [], []
+            part = batch.slice(begin, 500)
+            for text, place in zip(part.column("text").to_pylist(), part.column("place").to_pylist(), strict=True):
+                for line in (text or "").split("\n"):
+                    if len(line) >= least_chars and seen.get(name := xxhash.xxh64_intdigest(line.encode(), 42), _LAST + 1) > place:
+                        if len(seen) >= _REMEMBERED:
+                            seen.clear()
+                        seen[name] = place
+                        lines.append(line)
+                        names.append(name)
+                        places.append(place)
+            yield lines, names, places
+
+
+_KEYED = "key long, line long, sketch long, bits long, place long"
+
+
+def _keyed_batch(keys: np.ndarray, of_line: np.ndarray, names: list[int], sketches: np.ndarray, bits: np.ndarray, places: list[int]) -> pa.RecordBatch:
+    columns = [keys, np.array(names, np.uint64)[of_line], sketches[of_line], bits[of_line], np.array(places, np.int64)[of_line]]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=["key", "line", "sketch", "bits", "place"])
 
 
 def _word_keys(docs: DataFrame, least_chars: int) -> DataFrame:
-    """For each line that may differ in words: hashes of which it shares one with every such line."""
-
-    def cut(line: bytes) -> tuple[np.ndarray, int, int]:
-        words, digest = line.split(b" "), xxhash.xxh64_intdigest
-        n, found = len(words), []
-        if word_edits(n + 1) == 0:
-            return np.zeros(0, np.uint64), 0, 0
-        if word_edits(n) <= 1:
-            # One edit leaves the first or the last half of the shorter line unchanged.
-            for m in (n - 1, n):
-                found += [digest(b" ".join(words[: m // 2]), 2 * m), digest(b" ".join(words[n - m + m // 2 :]), 2 * m + 1)]
-        hashes, halves = np.array([digest(w) for w in words], np.uint64), np.array(found, np.uint64)
-        if word_edits(n + 2) >= 2:
-            halves = np.concatenate([halves, _group_hashes(hashes, max(2, word_edits(n)))])
-        return halves, _odd(hashes), word_edits(n)
+    """Keys of all lines that may differ in words."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                cuts, lines = [np.zeros(0, np.uint64)], [(0, 0, 0)]
-                for text in batch.column("text").slice(begin, 500).to_pylist():
-                    for line in (text or "").split("\n"):
-                        name = xxhash.xxh64_intdigest(data := line.encode(), 42)
-                        if len(line) < least_chars or name in seen:
-                            continue
-                        if len(seen) >= _REMEMBERED:
-                            seen.clear()
-                        seen.add(name)
-                        found, odd, edits = cut(data)
-                        cuts.append(found)
-                        lines.append((name, odd, edits))
-                of_line = np.repeat(np.array(lines, np.uint64), [len(c) for c in cuts], axis=0)
-                columns = [np.concatenate(cuts), *of_line.T]
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=["key", "line", "odd", "edits"])
+        for lines, names, places in _new_lines(batches, least_chars):
+            words = LineWords(pa.array(lines, pa.string()))
+            of_line, found = words.keys()
+            bits = 2 * np.maximum(1, (words.size + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT)
+            yield _keyed_batch(found, of_line, names, words.odd(), bits, places)
 
-    return docs.select("text").mapInArrow(keys, "key long, line long, odd long, edits long").repartition("key").dropDuplicates(["key", "line"])
+    return docs.select("text", "place").mapInArrow(keys, _KEYED)
 
 
-def _segment_keys(docs: DataFrame, least_chars: int, edits: int, probe: bool, words: bool) -> DataFrame:
-    """For each line: hashes of its own segments or, with ``probe``, of the substrings to look up.
+def _segment_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
+    """Keys of each line by characters: its own segments, and the substrings where another's segment can stand.
 
     With ``words``, lines are left out that may differ in two words for each edit: no edit changes more.
     """
 
-    def cut(line: str) -> Iterator[tuple[int, int, int, int]]:
-        if probe:
-            return probes(len(line), edits)
-        return ((len(line), i, a, b) for i, (a, b) in enumerate(segments(len(line), edits)))
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, seen = xxhash.xxh64_intdigest, set()
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                rows = []
-                for text in batch.column("text").slice(begin, 500).to_pylist():
-                    for line in (text or "").split("\n"):
-                        name = digest(line.encode(), 42)
-                        if len(line) < least_chars or name in seen or (words and word_edits(line.count(" ") + 1) >= 2 * edits):
-                            continue
-                        if len(seen) >= _REMEMBERED:
-                            seen.clear()
-                        seen.add(name)
-                        letters = _letters(line)
-                        rows += [(digest(line[a:b].encode(), n * (edits + 1) + i), name, letters) for n, i, a, b in cut(line)]
-                numbers = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in numbers.T], names=["key", "line", "letters"])
+        digest = xxhash.xxh64_intdigest
+        for lines, names, places in _new_lines(batches, least_chars):
+            found, of_line = [], []
+            for i, line in enumerate(lines):
+                if words and word_edits(len(line.split())) >= 2 * edits:
+                    continue
+                cuts = {(len(line), j, a, b) for j, (a, b) in enumerate(segments(len(line), edits))} | set(probes(len(line), edits))
+                found += [digest(line[a:b].encode(), n * (edits + 1) + j) for n, j, a, b in cuts]
+                of_line += [i] * len(cuts)
+            sketches = np.array([_letters(line) for line in lines], np.uint64)
+            yield _keyed_batch(np.array(found, np.uint64), np.array(of_line, np.int64), names, sketches, np.full(len(lines), 2 * edits), places)
+
+    return docs.select("text", "place").mapInArrow(keys, _KEYED)
+
+
+def _keyed_lines(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
+    """All keys, each line once for each. Near lines share a key, and their sketches differ in at most ``bits`` bits."""
+    keyed = _segment_keys(docs, least_chars, edits, words)
+    if words:
+        keyed = keyed.union(_word_keys(docs, least_chars))
+    return keyed.repartition("key").groupBy("key", "line", "sketch", "bits").agg(F.min("place").alias("place"))
 
-    return docs.select("text").mapInArrow(keys, "key long, line long, letters long").repartition("key").dropDuplicates(["key", "line"])
+
+def _alike() -> Column:
+    return F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= F.greatest("bits", "other_bits")
+
+
+def _others(keyed: DataFrame) -> DataFrame:
+    return keyed.select("key", *[F.col(c).alias(n) for c, n in [("line", "other"), ("sketch", "other_sketch"), ("bits", "other_bits"), ("place", "other_place")]])
+
+
+def _near(docs: DataFrame, pairs: DataFrame, edits: int, words: bool) -> DataFrame:
+    """Those of the distinct ``pairs`` of line hashes (``line``, ``other``) whose texts are near."""
+    pairs = pairs.distinct().checkpoint()
+    wanted = pairs.select("line").union(pairs.select("other")).distinct().toDF("hash").checkpoint()
+    few = wanted.count() <= SENT_LINES
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line_text")).withColumn("hash", F.xxhash64("line_text"))
+    texts = lines.join(F.broadcast(wanted) if few else wanted, "hash").groupBy("hash").agg(F.min("line_text").alias("line_text"))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "x"):
+            near = near_in_words(batch.column("x"), batch.column("y")) if words else np.zeros(len(batch), bool)
+            sizes = [pc.utf8_length(batch.column(c)).to_numpy() for c in "xy"]
+            for i in np.flatnonzero(~near & (np.abs(sizes[0] - sizes[1]) <= edits)).tolist():
+                near[i] = within_edits(batch.column("x")[i].as_py(), batch.column("y")[i].as_py(), edits)
+            yield batch.select(["line", "other"]).filter(pa.array(near, pa.bool_()))
+
+    both = pairs.join(texts.toDF("line", "x"), "line").join(texts.toDF("other", "y"), "other")
+    return both.select("line", "other", "x", "y").mapInArrow(verify, "line long, other long").checkpoint()
 
 
 def near_lines(docs: DataFrame, least_chars: int, edits: int, words: bool = False) -> DataFrame:
     """Pairs of hashes (``a``, ``b``) of different lines within ``edits`` edits, each pair once.
 
-    With ``words``, also pairs that differ in no more words than :func:`word_edits` allows.
+    With ``words``, also pairs that differ in no more words than :func:`word_edits` allows. Lines that are all
+    near each other give all their pairs; :func:`later_near_lines` doesn't.
     """
-    own = _segment_keys(docs, least_chars, edits, False, words)
-    asked = _segment_keys(docs, least_chars, edits, True, words).toDF("key", "other", "others")
-    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("others"))) <= 2 * edits
-    pairs = own.join(asked, (own.key == asked.key) & (F.col("line") != F.col("other")) & alike)
-    pairs = pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
-    if words:
-        one = _word_keys(docs, least_chars)
-        two = one.toDF("key", "other", "others", "more")
-        alike = F.bit_count(F.col("odd").bitwiseXOR(F.col("others"))) <= 2 * F.greatest("edits", "more", F.lit(1))
-        pairs = pairs.union(one.join(two, (one.key == two.key) & (F.col("line") < F.col("other")) & alike).select("line", "other"))
-    pairs = pairs.distinct().checkpoint()
+    keyed = _keyed_lines(docs.select("text", F.lit(0).cast("long").alias("place")), least_chars, edits, words)
+    pairs = keyed.join(_others(keyed), "key").where((F.col("line") < F.col("other")) & _alike())
+    return _near(docs, pairs.select("line", "other"), edits, words).toDF("a", "b")
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("line").checkpoint()
-    few = wanted.count() <= SENT_LINES
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line_text")).withColumn("line", F.xxhash64("line_text"))
-    texts = lines.join(F.broadcast(wanted) if few else wanted, "line").groupBy("line").agg(F.min("line_text").alias("line_text"))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
-            near = [(words and within_word_edits(x, y)) or within_edits(x, y, edits) for x, y in texts]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+def later_near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
+    """Hashes (``line``) of the lines to which another one is near that comes at an earlier ``place``.
 
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long").checkpoint()
+    Each line is compared with the first line of each of its keys. In a group of near lines that settles
+    nearly all of them, at one pair for each. Only lines that are left are compared with all earlier ones.
+    """
+    keyed = _keyed_lines(docs, least_chars, edits, words=True).checkpoint()
+    first = _others(keyed).groupBy("key").agg(F.min(F.struct("other_place", "other", "other_sketch", "other_bits")).alias("first"))
+    earlier = (F.col("other_place") < F.col("place")) & (F.col("line") != F.col("other")) & _alike()
+    settled = _near(docs, keyed.join(first.select("key", "first.*"), "key").where(earlier).select("line", "other"), edits, True).select("line").distinct()
+    left = keyed.join(settled, "line", "left_anti")
+    rest = left.join(_others(keyed), "key").where(earlier).select("line", "other")
+    return settled.union(_near(docs, rest, edits, True).select("line").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, least_equal: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -257,10 +345,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20,
     lines = lines.where((F.length("line") >= least_chars) | several)
     lines = lines.select("row", "place", F.xxhash64("line").alias("line"))
     first = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()
-    pairs = near_lines(rows, least_chars, edits, words=True)
-    near = pairs.union(pairs.select("b", "a")).toDF("line", "other").join(first.toDF("other", "near_first", "_"), "other")
-    near = near.groupBy("line").agg(F.min("near_first").alias("near_first"))
-    repeated = first.join(near, "line", "left").where("n > 1 or near_first < first").select("line", F.least("first", "near_first").alias("first"))
+    # A line that is near an earlier one goes wherever it stands.
+    near = later_near_lines(rows, least_chars, edits).withColumn("near", F.lit(True))
+    repeated = first.join(near, "line", "left").where("n > 1 or near").select("line", F.when(F.col("near"), F.lit(-(2**63))).otherwise(F.col("first")).alias("first"))
     later = lines.join(repeated, "line").where("place > first").groupBy("row").agg(F.collect_set("line").alias("later"))
 
     @F.pandas_udf("text string, n_dropped long")

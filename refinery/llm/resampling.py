@@ -147,7 +147,8 @@ def resample_to_target(
     rows = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("tie"), docs[text_column].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     weighed = rows.mapInArrow(weigh, f"id {kind}, tie long, n_features long, weight long, long_enough boolean")
-    scored = weighed.withColumn("score", F.col("weight") + gumbel_noise("id", seed))
+    # Written first, as ranges are found by reading the scores once more.
+    scored = weighed.withColumn("score", F.col("weight") + gumbel_noise("id", seed)).checkpoint()
 
     # Ranks over all rows: sorted ranges, counted, with each range's rows ranked on their own.
     order = [F.desc("long_enough"), F.desc("score"), F.asc_nulls_last("id"), F.asc("tie")]

@@ -57,7 +57,9 @@ def test_whole_tokens_are_proven(spark):
 
 def test_pieces_equal_the_library_and_decode(docs):
     name = "piece_bpe_32k.model"
-    both = piece_codec.decode_pieces(piece_codec.encode_pieces(docs, path(name)), path(name)).collect()
+    apart = piece_codec.decode_pieces(piece_codec.encode_pieces(docs, path(name)), path(name))
+    both = piece_codec.round_trip_pieces(docs, path(name)).collect()
+    assert sorted(map(repr, both)) == sorted(map(repr, apart.collect()))
     want = [(r.doc_id, ids := library_ids(name, r.text), pieces().decode(ids)) for r in docs.collect()]
     assert sorted(((r.doc_id, r.ids, r.decoded) for r in both), key=str) == sorted(want, key=str)
 
