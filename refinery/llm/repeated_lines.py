@@ -265,20 +265,31 @@ def _segment_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) ->
     return docs.select("text", "place").mapInArrow(keys, _KEYED)
 
 
-def _keyed_lines(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
-    """All keys, each line once for each. Near lines share a key, and their sketches differ in at most ``bits`` bits."""
+def _shared_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
+    """Lines with each key that another line has too, and the first of its lines in the columns ``first_...``.
+
+    Near lines share a key, and their sketches differ in at most ``bits`` bits. Few keys are shared, so most rows
+    end here, after one shuffle.
+    """
     keyed = _segment_keys(docs, least_chars, edits, words)
     if words:
         keyed = keyed.union(_word_keys(docs, least_chars))
-    return keyed.repartition("key").groupBy("key", "line", "sketch", "bits").agg(F.min("place").alias("place"))
+    keyed = keyed.repartition("key")
+    first = [F.min_by(c, "place").alias(f"first_{c}") for c in ("line", "sketch", "bits")]
+    groups = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("place").alias("first_place"), *first)
+    shared = keyed.join(groups.where("low <> high").drop("low", "high"), "key")
+    # Each line once, at its own first place.
+    return shared.groupBy(*[c for c in shared.columns if c != "place"]).agg(F.min("place").alias("place")).checkpoint()
 
 
-def _alike() -> Column:
-    return F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= F.greatest("bits", "other_bits")
+def _pairs(shared: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+    """Each line with those that share a key and may be near, where the condition on both holds."""
+    renamed = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "sketch", "bits", "place")])
+    return shared.join(renamed, "key").where(condition).where(_alike("other")).select("line", F.col("other_line").alias("other"))
 
 
-def _others(keyed: DataFrame) -> DataFrame:
-    return keyed.select("key", *[F.col(c).alias(n) for c, n in [("line", "other"), ("sketch", "other_sketch"), ("bits", "other_bits"), ("place", "other_place")]])
+def _alike(other: str) -> Column:
+    return F.bit_count(F.col("sketch").bitwiseXOR(F.col(f"{other}_sketch"))) <= F.greatest("bits", f"{other}_bits")
 
 
 def _near(docs: DataFrame, pairs: DataFrame, edits: int, words: bool) -> DataFrame:
@@ -307,9 +318,8 @@ def near_lines(docs: DataFrame, least_chars: int, edits: int, words: bool = Fals
     With ``words``, also pairs that differ in no more words than :func:`word_edits` allows. Lines that are all
     near each other give all their pairs; :func:`later_near_lines` doesn't.
     """
-    keyed = _keyed_lines(docs.select("text", F.lit(0).cast("long").alias("place")), least_chars, edits, words)
-    pairs = keyed.join(_others(keyed), "key").where((F.col("line") < F.col("other")) & _alike())
-    return _near(docs, pairs.select("line", "other"), edits, words).toDF("a", "b")
+    shared = _shared_keys(docs.select("text", F.lit(0).cast("long").alias("place")), least_chars, edits, words)
+    return _near(docs, _pairs(shared, shared, "line < other_line"), edits, words).toDF("a", "b")
 
 
 def later_near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
@@ -318,13 +328,12 @@ def later_near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame
     Each line is compared with the first line of each of its keys. In a group of near lines that settles
     nearly all of them, at one pair for each. Only lines that are left are compared with all earlier ones.
     """
-    keyed = _keyed_lines(docs, least_chars, edits, words=True).checkpoint()
-    first = _others(keyed).groupBy("key").agg(F.min(F.struct("other_place", "other", "other_sketch", "other_bits")).alias("first"))
-    earlier = (F.col("other_place") < F.col("place")) & (F.col("line") != F.col("other")) & _alike()
-    settled = _near(docs, keyed.join(first.select("key", "first.*"), "key").where(earlier).select("line", "other"), edits, True).select("line").distinct()
-    left = keyed.join(settled, "line", "left_anti")
-    rest = left.join(_others(keyed), "key").where(earlier).select("line", "other")
-    return settled.union(_near(docs, rest, edits, True).select("line").distinct())
+    shared = _shared_keys(docs, least_chars, edits, words=True)
+    of_first = shared.where("first_place < place and first_line <> line").where(_alike("first")).select("line", F.col("first_line").alias("other"))
+    settled = _near(docs, of_first, edits, words=True).select("line").distinct()
+    left = shared.join(settled, "line", "left_anti")
+    rest = _near(docs, _pairs(left, shared, "other_place < place and other_line <> line"), edits, words=True)
+    return settled.union(rest.select("line").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, least_equal: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
