@@ -151,9 +151,12 @@ class LineWords:
         self.hashes, self.size = self.words.hashes(), self.words.counts
         self.begins = self.words.bounds[:-1]
 
-    def odd(self) -> np.ndarray:
-        """For each line, which word hashes come an odd number of times, in 64 bits; an edit changes two at most."""
-        bits = np.append(np.uint64(1) << (self.hashes & np.uint64(63)), np.uint64(0))
+    def odd(self, shift: int) -> np.ndarray:
+        """For each line, which word hashes come an odd number of times, in 64 bits; an edit changes two at most.
+
+        Six bits of each hash count, from ``shift`` on, so that different shifts give independent sketches.
+        """
+        bits = np.append(np.uint64(1) << (self.hashes >> np.uint64(shift) & np.uint64(63)), np.uint64(0))
         found = np.bitwise_xor.reduceat(bits, self.begins) if len(self.begins) else np.zeros(0, np.uint64)
         return np.where(self.size > 0, found, np.uint64(0))
 
@@ -222,12 +225,14 @@ def _new_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[
             yield lines, names, places
 
 
-_KEYED = "key long, line long, sketch long, bits long, place long"
+#: What is known of a line: its size is in words, or in characters and then negative.
+_LINE = ["line", "sketch", "sketch_2", "size"]
+_KEYED = ", ".join(f"{c} long" for c in ["key", *_LINE, "place"])
 
 
-def _keyed_batch(keys: np.ndarray, of_line: np.ndarray, names: list[int], sketches: np.ndarray, bits: np.ndarray, places: list[int]) -> pa.RecordBatch:
-    columns = [keys, np.array(names, np.uint64)[of_line], sketches[of_line], bits[of_line], np.array(places, np.int64)[of_line]]
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=["key", "line", "sketch", "bits", "place"])
+def _keyed_batch(keys: np.ndarray, of_line: np.ndarray, places: list[int], *line: np.ndarray) -> pa.RecordBatch:
+    columns = [keys, *(c[of_line] for c in line), np.array(places, np.int64)[of_line]]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=["key", *_LINE, "place"])
 
 
 def _word_keys(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -237,8 +242,7 @@ def _word_keys(docs: DataFrame, least_chars: int) -> DataFrame:
         for lines, names, places in _new_lines(batches, least_chars):
             words = LineWords(pa.array(lines, pa.string()))
             of_line, found = words.keys()
-            bits = 2 * np.maximum(1, (words.size + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT)
-            yield _keyed_batch(found, of_line, names, words.odd(), bits, places)
+            yield _keyed_batch(found, of_line, places, np.array(names, np.uint64), words.odd(0), words.odd(6), words.size)
 
     return docs.select("text", "place").mapInArrow(keys, _KEYED)
 
@@ -260,7 +264,8 @@ def _segment_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) ->
                 found += [digest(line[a:b].encode(), n * (edits + 1) + j) for n, j, a, b in cuts]
                 of_line += [i] * len(cuts)
             sketches = np.array([_letters(line) for line in lines], np.uint64)
-            yield _keyed_batch(np.array(found, np.uint64), np.array(of_line, np.int64), names, sketches, np.full(len(lines), 2 * edits), places)
+            sizes = -np.fromiter(map(len, lines), np.int64, len(lines))
+            yield _keyed_batch(np.array(found, np.uint64), np.array(of_line, np.int64), places, np.array(names, np.uint64), sketches, sketches, sizes)
 
     return docs.select("text", "place").mapInArrow(keys, _KEYED)
 
@@ -268,28 +273,32 @@ def _segment_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) ->
 def _shared_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
     """Lines with each key that another line has too, and the first of its lines in the columns ``first_...``.
 
-    Near lines share a key, and their sketches differ in at most ``bits`` bits. Few keys are shared, so most rows
+    Near lines share a key and have alike sketches and sizes, see :func:`_alike`. Few keys are shared, so most rows
     end here, after one shuffle.
     """
     keyed = _segment_keys(docs, least_chars, edits, words)
     if words:
         keyed = keyed.union(_word_keys(docs, least_chars))
     keyed = keyed.repartition("key")
-    first = [F.min_by(c, "place").alias(f"first_{c}") for c in ("line", "sketch", "bits")]
+    first = [F.min_by(c, "place").alias(f"first_{c}") for c in _LINE]
     groups = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("place").alias("first_place"), *first)
     shared = keyed.join(groups.where("low <> high").drop("low", "high"), "key")
     # Each line once, at its own first place.
     return shared.groupBy(*[c for c in shared.columns if c != "place"]).agg(F.min("place").alias("place")).checkpoint()
 
 
-def _pairs(shared: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+def _pairs(shared: DataFrame, others: DataFrame, condition: str, edits: int) -> DataFrame:
     """Each line with those that share a key and may be near, where the condition on both holds."""
-    renamed = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "sketch", "bits", "place")])
-    return shared.join(renamed, "key").where(condition).where(_alike("other")).select("line", F.col("other_line").alias("other"))
+    renamed = others.select("key", *[F.col(c).alias(f"other_{c}") for c in [*_LINE, "place"]])
+    return shared.join(renamed, "key").where(condition).where(_alike("other", edits)).select("line", F.col("other_line").alias("other"))
 
 
-def _alike(other: str) -> Column:
-    return F.bit_count(F.col("sketch").bitwiseXOR(F.col(f"{other}_sketch"))) <= F.greatest("bits", f"{other}_bits")
+def _alike(other: str, edits: int) -> Column:
+    """Whether no more words or characters differ, by sketches and sizes, than near lines may have."""
+    sizes = F.col("size"), F.col(f"{other}_size")
+    allowed = F.when(sizes[0] < 0, edits).otherwise(F.greatest(F.lit(1), F.floor((F.greatest(*sizes) + WORDS_AN_EDIT // 2) / WORDS_AN_EDIT)))
+    apart = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}_{c}"))) <= 2 * allowed for c in ("sketch", "sketch_2")]
+    return apart[0] & apart[1] & (F.abs(sizes[0] - sizes[1]) <= allowed)
 
 
 def _near(docs: DataFrame, pairs: DataFrame, edits: int, words: bool) -> DataFrame:
@@ -319,7 +328,7 @@ def near_lines(docs: DataFrame, least_chars: int, edits: int, words: bool = Fals
     near each other give all their pairs; :func:`later_near_lines` doesn't.
     """
     shared = _shared_keys(docs.select("text", F.lit(0).cast("long").alias("place")), least_chars, edits, words)
-    return _near(docs, _pairs(shared, shared, "line < other_line"), edits, words).toDF("a", "b")
+    return _near(docs, _pairs(shared, shared, "line < other_line", edits), edits, words).toDF("a", "b")
 
 
 def later_near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame:
@@ -329,10 +338,10 @@ def later_near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame
     nearly all of them, at one pair for each. Only lines that are left are compared with all earlier ones.
     """
     shared = _shared_keys(docs, least_chars, edits, words=True)
-    of_first = shared.where("first_place < place and first_line <> line").where(_alike("first")).select("line", F.col("first_line").alias("other"))
+    of_first = shared.where("first_place < place and first_line <> line").where(_alike("first", edits)).select("line", F.col("first_line").alias("other"))
     settled = _near(docs, of_first, edits, words=True).select("line").distinct()
     left = shared.join(settled, "line", "left_anti")
-    rest = _near(docs, _pairs(left, shared, "other_place < place and other_line <> line"), edits, words=True)
+    rest = _near(docs, _pairs(left, shared, "other_place < place and other_line <> line", edits), edits, words=True)
     return settled.union(rest.select("line").distinct())
 
 
