@@ -414,16 +414,21 @@ def _stream_root(spark, folder) -> str:
     return warehouse(spark, folder).root
 
 
+def _streamed(spark: SparkSession, folder: str) -> TableStore:
+    """A warehouse whose bronze feeds are filled by streams alone, so that no row arrives twice."""
+    return TableStore(spark, f"{warehouse(spark, folder).root}-streamed")
+
+
 def feed_a_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from refinery.streaming.feeds import ingest_feed
 
-    return ingest_feed(spark, folder, "feed_a", warehouse(spark, folder))
+    return ingest_feed(spark, folder, "feed_a", _streamed(spark, folder))
 
 
 def feed_b_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from refinery.streaming.feeds import ingest_feed
 
-    return ingest_feed(spark, folder, "feed_b", warehouse(spark, folder))
+    return ingest_feed(spark, folder, "feed_b", _streamed(spark, folder))
 
 
 def silver_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,11 +462,11 @@ def stream_group_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver from the rows before July 2025, merge the rest, and return the merged table."""
-    from refinery.plans.incremental import refresh_in_two_steps
+    from refinery.plans.incremental import read_silver, refresh_in_two_steps
 
     store = warehouse(spark, folder)
     _, version = refresh_in_two_steps(store, read_inputs(spark, folder))
-    return store.read(silver.SILVER_LAYER, silver.SILVER_TABLE, version)
+    return read_silver(store, version)
 
 
 def silver_table_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,22 +81,47 @@ class TableStore:
         """The number that the next write gets, after all versions begun so far."""
         return max(self._all_versions(layer, name), default=0) + 1
 
-    def write(self, df: DataFrame, layer: str, name: str, writer_options: dict[str, str] | None = None) -> int:
-        """Write ``df`` as the next version of the table, fully replacing what readers see."""
+    def write(self, df: DataFrame, layer: str, name: str, writer_options: dict[str, str] | None = None, partition_by: str | None = None) -> int:
+        """Write ``df`` as the next version of the table, fully replacing what readers see, additions included."""
         version = self.next_version(layer, name)
         path = self.version_path(layer, name, version)
         w = df.write.format(self.fmt).mode("errorifexists")
         if writer_options:
             w = w.options(**writer_options)
+        if partition_by:
+            w = w.partitionBy(partition_by)
         w.save(path)
         return version
 
+    def add(self, df: DataFrame, layer: str, name: str, batch: str) -> None:
+        """Add the rows of a batch to the newest version, or to an empty table; a batch that is there already adds nothing.
+
+        Each batch has a folder of its own beside the version. An attempt that was stopped is never seen.
+        """
+        newest = (self.versions(layer, name) or [0])[-1]
+        if batch not in self.added(layer, name, newest):
+            df.write.format(self.fmt).save(f"{self.location(layer, name)}/added={newest:06d}/{batch}/{uuid.uuid4().hex[:12]}")
+
+    def added(self, layer: str, name: str, version: int) -> dict[str, str]:
+        """The folder of each batch added to a version: its first finished attempt."""
+        base, found = f"{self.location(layer, name)}/added={version:06d}", {}
+        for batch in sorted(_children(self.spark, base)):
+            done = [f"{base}/{batch}/{a}" for a in sorted(_children(self.spark, f"{base}/{batch}")) if _exists(self.spark, f"{base}/{batch}/{a}/{SUCCESS}")]
+            if done:
+                found[batch] = done[0]
+        return found
+
+    def paths(self, layer: str, name: str, version: int) -> list[str]:
+        """All folders that hold rows of a version; 0 stands for a table that was only added to."""
+        own = [self.version_path(layer, name, version)] if version else []
+        return own + list(self.added(layer, name, version).values())
+
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))
 
     def read(self, layer: str, name: str, version: int | None = None, reader_options: dict[str, str] | None = None, schema=None) -> DataFrame:
-        """Read the newest committed version, or a given one."""
-        committed = self.versions(layer, name)
+        """Read the newest committed version, or a given one, with what was added to it."""
+        committed = self.versions(layer, name) or ([0] if self.added(layer, name, 0) else [])
         if not committed:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
         if version is None:
@@ -108,7 +133,7 @@ class TableStore:
             reader = reader.options(**reader_options)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.version_path(layer, name, version))
+        return reader.load(self.paths(layer, name, version))
 
     def name_in_sql(self, layer: str, name: str, version: int | None = None) -> None:
         """Let SQL read a version (by default the newest) as ``layer.name``.
@@ -116,9 +141,10 @@ class TableStore:
         The name is a view, so it moves to another version at once and holds no data. It belongs to
         the session's catalog: the store that was named last is the one that SQL reads.
         """
-        version = version or self.versions(layer, name)[-1]
+        version = version or (self.versions(layer, name) or [0])[-1]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {self.fmt}.`{self.version_path(layer, name, version)}`")
+        parts = " UNION ALL ".join(f"SELECT * FROM {self.fmt}.`{path}`" for path in self.paths(layer, name, version))
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {parts}")
 
     def read_versions(self, layer: str, name: str, versions: list[int] | None = None) -> DataFrame:
         """The rows of several versions together, by default of all committed ones."""

@@ -18,7 +18,7 @@ from refinery.operators.allocate import client_shares, client_sums, merged_sums
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, conform, union_feeds
 from refinery.operators.enrich import dated_rate_join, flag_lookup, size_band, convert_amount
 from refinery.operators.quality import unconverted_rows
-from refinery.plans.bronze import streamed_path
+from refinery.plans.bronze import BRONZE_LAYER
 from refinery.plans.silver import ENRICHED_COLUMNS
 from refinery.sources.feeds import FEED_A_SCHEMA, FEED_B_SCHEMA, INPUT_FILES, with_row_key
 from refinery.sources.storage import TableStore
@@ -45,17 +45,20 @@ def run_available(writer, name: str | None = None) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def ingest_feed(spark: SparkSession, folder: str, feed: str, store: TableStore) -> DataFrame:
+def ingest_feed(spark: SparkSession, folder: str, feed: str, store: TableStore, progress: str = "ingest", files_per_batch: int | None = None) -> DataFrame:
     """Append a feed's rows to its bronze table as they arrive; return the table's rows.
 
-    ``read_bronze(store, streamed=True)`` builds silver from what has arrived.
+    A batch load may have filled the table before. Each batch is added under its number in the stream called
+    ``progress``, so one that is delivered again after a stop adds nothing.
     """
     schema, table = FEEDS[feed]
-    path = streamed_path(store, table)
-    stream = feed_stream(spark, folder, feed).select(*schema.fieldNames())
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{store.root}/_checkpoints/ingest_{table}")
-    run_available(writer.outputMode("append").option("path", path))
-    return spark.read.parquet(path)
+    stream = feed_stream(spark, folder, feed, files_per_batch).select(*schema.fieldNames())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(batch, BRONZE_LAYER, table, f"{progress}-{batch_id:09d}")
+
+    run_available(stream.writeStream.foreachBatch(add).option("checkpointLocation", f"{store.root}/_checkpoints/{progress}_{table}"))
+    return store.read(BRONZE_LAYER, table)
 
 
 def conformed_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_refresh_after_a_stop(spark, folders, monkeypatch):
     write = store.write
 
     def stopped(df, layer, name, **options):
-        if layer == silver.SILVER_LAYER:
+        if name == incremental.GROUPED_TABLE:
             raise KeyboardInterrupt
         return write(df, layer, name, **options)
 
@@ -46,7 +46,7 @@ def test_refresh_after_a_stop(spark, folders, monkeypatch):
         with pytest.raises(KeyboardInterrupt):
             incremental.merge_increment(store, increment)
     version = incremental.merge_increment(store, increment)
-    merged, full = store.read(silver.SILVER_LAYER, silver.SILVER_TABLE, version), silver.silver(inputs)
+    merged, full = incremental.read_silver(store, version), silver.silver(inputs)
     columns = silver.SILVER_COLUMNS[:-1]
     assert merged.count() == full.count() and merged.select(columns).exceptAll(full.select(columns)).isEmpty()
 

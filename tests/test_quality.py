@@ -88,10 +88,11 @@ def test_a_stored_table_of_another_schema_is_refused(spark, folders):
 
 def test_silver_from_streamed_feeds(spark, folders):
     store, given = TableStore(spark, unique_root(spark, "warehouse")), read_inputs(spark, folders["sf0.001"])
-    bronze.load_bronze(store, given)
+    for name in ("Exchange_Rates", "Client_Secured_Ind"):
+        store.write(bronze.bronze_frames(given)[name], bronze.BRONZE_LAYER, name)
     for name in ("feed_a", "feed_b"):
         ingest_feed(spark, folders["sf0.001"], name, store)
-    found, wanted = (silver.enriched(x, keyed=False) for x in (bronze.read_bronze(store, streamed=True), given))
+    found, wanted = (silver.enriched(x, keyed=False) for x in (bronze.read_bronze(store), given))
     assert found.count() == wanted.count() and found.exceptAll(wanted).isEmpty()
 
 
