@@ -70,6 +70,22 @@ def word_edits(words: int) -> int:
     return (words + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
 
 
+def _uneven(x: Words, p: np.ndarray, y: Words, q: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For some pairs of lines: how often words come in one line and not in the other."""
+    hashes, owners, signs = [], [], []
+    for words, own, sign in ((x, p, 1), (y, q, -1)):
+        sizes = words.counts[pairs]
+        at = np.repeat(words.bounds[pairs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        hashes.append(own[at])
+        owners.append(np.repeat(np.arange(len(pairs)), sizes))
+        signs.append(np.full(len(at), sign))
+    mixed = np.concatenate(hashes) ^ mix(np.concatenate(owners).astype(np.uint64))
+    order = np.argsort(mixed)
+    begins = np.flatnonzero(np.append(True, mixed[order][1:] != mixed[order][:-1]))[: len(order)]
+    times = np.abs(np.add.reduceat(np.concatenate(signs)[order], begins)) if len(order) else np.zeros(0, np.int64)
+    return np.bincount(np.concatenate(owners)[order][begins], times, minlength=len(pairs))
+
+
 def near_in_words(a: pa.Array, b: pa.Array) -> np.ndarray:
     """For each pair of lines, whether they differ in no more words than the longer one allows."""
     x, y = Words(a), Words(b)
@@ -84,7 +100,10 @@ def near_in_words(a: pa.Array, b: pa.Array) -> np.ndarray:
         step = np.arange(sizes.sum()) - np.repeat(begins, sizes)
         unequal = p[np.repeat(x.bounds[same_size], sizes) + step] != q[np.repeat(y.bounds[same_size], sizes) + step]
         near[same_size] = np.add.reduceat(unequal.astype(np.int64), begins) <= allowed[same_size]
-    for i in np.flatnonzero(~near & (allowed > 0) & (np.abs(x.counts - y.counts) <= allowed)).tolist():
+    unsure = ~near & (allowed > 0) & (np.abs(x.counts - y.counts) <= allowed)
+    # One edit changes the number of times that a word comes for two words at most, by one each.
+    unsure[unsure] = _uneven(x, p, y, q, np.flatnonzero(unsure)) <= 2 * allowed[unsure]
+    for i in np.flatnonzero(unsure).tolist():
         near[i] = _within(p[x.bounds[i] : x.bounds[i + 1]], q[y.bounds[i] : y.bounds[i + 1]], int(allowed[i]))
     return near
 
