@@ -28,18 +28,24 @@ from pyspark.sql import functions as F
 from refinery import CAP
 
 BLOCK_BITS = 16
-# What amounts are summed as, and the amount from which on they count as that much.
+# What amounts are summed as, so that a total of exactly the cap stays there in any row order. Amounts from
+# HUGE on, where doubles no longer hold cents, are summed beside them as doubles.
 EXACT = "decimal(38,10)"
-LARGEST = 1e20
+HUGE = 1e15
 
 
 def tie_sums(df: DataFrame, by: Sequence[str], order: str, value: str, also: Sequence[Column] = ()) -> DataFrame:
-    """Per tie (``by`` + ``order``): ``_tie_sum`` and ``_tie_cnt``, the exact sum and the count of
-    non-NULL values, and the aggregates ``also``."""
-    # Decimal sums are exact and don't depend on row order, so a total of exactly the cap stays there.
-    exact = F.greatest(F.least(F.col(value), F.lit(LARGEST)), F.lit(-LARGEST)).cast(EXACT)
-    total = F.sum(F.when(F.col(value).isNotNull(), exact))
-    return df.groupBy(*by, order).agg(total.alias("_tie_sum"), F.count(value).alias("_tie_cnt"), *also)
+    """Per tie (``by`` + ``order``): ``_tie_sum`` and ``_tie_huge``, the exact sum of ordinary values and the sum of
+    huge ones (0 for none), ``_tie_cnt``, the count of non-NULL values, and the aggregates ``also``."""
+    huge = F.abs(value) >= HUGE
+    exact = F.sum(F.when(~huge, F.col(value)).cast(EXACT))
+    beyond = F.sum(F.when(huge, F.col(value)).otherwise(F.lit(0.0)))
+    return df.groupBy(*by, order).agg(exact.alias("_tie_sum"), beyond.alias("_tie_huge"), F.count(value).alias("_tie_cnt"), *also)
+
+
+def _total(exact: Column, huge: Column) -> Column:
+    """A sum as a double, from its two parts."""
+    return F.coalesce(exact, F.lit(0)).cast("double") + F.coalesce(huge, F.lit(0.0))
 
 
 def running_ties(ties: DataFrame, by: Sequence[str], order: str, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -49,33 +55,33 @@ def running_ties(ties: DataFrame, by: Sequence[str], order: str, block_bits: int
     NULL keys are values, and a NULL ``order``, which must be an integral column, comes first. The
     ties are read twice.
     """
-    by, carried = list(by), [c for c in ties.columns if c != "_tie_sum"]
+    by, carried = list(by), [c for c in ties.columns if c not in ("_tie_sum", "_tie_huge")]
     ties = ties.withColumn("_block", F.shiftright(F.col(order).cast("bigint"), block_bits))
     earlier = Window.unboundedPreceding, -1
     in_block = Window.partitionBy(*by, "_block").orderBy(F.asc_nulls_first(order)).rowsBetween(*earlier)
-    local = ties.withColumn("_local_sum", F.sum("_tie_sum").over(in_block)).withColumn(
-        "_local_cnt", F.sum("_tie_cnt").over(in_block)
-    )
+    parts = ("sum", "huge", "cnt")
+    local = ties.withColumns({f"_local_{p}": F.sum(f"_tie_{p}").over(in_block) for p in parts})
 
     renamed = [F.col(c).alias(f"_b{i}") for i, c in enumerate([*by, "_block"])]
     bkeys = [f"_b{i}" for i in range(len(by) + 1)]
-    blocks = ties.groupBy(*renamed).agg(F.sum("_tie_sum").alias("_blk_sum"), F.sum("_tie_cnt").alias("_blk_cnt"))
+    # Ties are never without a first row, but reading it lets both uses of the ties share one shuffle.
+    counted = F.when(F.col("_first_rk").isNotNull() | (F.col("_tie_cnt") > 0), F.col("_tie_cnt")) if "_first_rk" in ties.columns else F.col("_tie_cnt")
+    blocks = ties.withColumn("_tie_cnt", counted).groupBy(*renamed).agg(*[F.sum(f"_tie_{p}").alias(f"_blk_{p}") for p in parts])
     across = Window.partitionBy(*bkeys[:-1]).orderBy(F.asc_nulls_first(bkeys[-1])).rowsBetween(*earlier)
-    blocks = blocks.select(
-        *bkeys,
-        F.sum("_blk_sum").over(across).alias("_pre_sum"),
-        F.sum("_blk_cnt").over(across).alias("_pre_cnt"),
-    )
+    blocks = blocks.select(*bkeys, *[F.sum(f"_blk_{p}").over(across).alias(f"_pre_{p}") for p in parts])
 
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(b)) for c, b in zip([*by, "_block"], bkeys)])
     j = local.join(blocks, cond, "inner")
-    none = F.lit(0).cast(EXACT)
-    before_cnt = F.coalesce(F.col("_pre_cnt"), F.lit(0)) + F.coalesce(F.col("_local_cnt"), F.lit(0))
-    before_sum = F.coalesce(F.col("_pre_sum"), none) + F.coalesce(F.col("_local_sum"), none)
-    before = F.when(before_cnt > 0, before_sum)
-    total = F.when(before_cnt + F.col("_tie_cnt") > 0, before_sum + F.coalesce(F.col("_tie_sum"), none))
-    sums = [F.col("_tie_sum").cast("double"), before.cast("double"), total.cast("double")]
-    return j.select(*carried, *[x.alias(n) for x, n in zip(sums, ["_tie_sum", "_before", "_total"])])
+    none = {"sum": F.lit(0).cast(EXACT), "huge": F.lit(0.0), "cnt": F.lit(0)}
+    before = {p: F.coalesce(F.col(f"_pre_{p}"), none[p]) + F.coalesce(F.col(f"_local_{p}"), none[p]) for p in parts}
+    # The parts are put together last: an exact total and a huge one that cancels out leave the exact one.
+    with_tie = [before[p] + F.coalesce(F.col(f"_tie_{p}"), none[p]) for p in ("sum", "huge")]
+    sums = {
+        "_tie_sum": F.when(F.col("_tie_cnt") > 0, _total(F.col("_tie_sum"), F.col("_tie_huge"))),
+        "_before": F.when(before["cnt"] > 0, _total(before["sum"], before["huge"])),
+        "_total": F.when(before["cnt"] + F.col("_tie_cnt") > 0, _total(*with_tie)),
+    }
+    return j.select(*carried, *[x.alias(n) for n, x in sums.items()])
 
 
 def tie_prefix(
@@ -108,7 +114,7 @@ def client_sums(rows: DataFrame) -> DataFrame:
 
 def merged_sums(sums: DataFrame) -> DataFrame:
     """Results of :func:`client_sums` put together, where a client may have several rows."""
-    added = [F.sum(c).alias(c) for c in ("_tie_sum", "_tie_cnt", "rows", "secured_rows", "eur_total")]
+    added = [F.sum(c).alias(c) for c in ("_tie_sum", "_tie_huge", "_tie_cnt", "rows", "secured_rows", "eur_total")]
     return sums.groupBy("ClientGroup", "ClientNumber").agg(*added, F.max("has_negative").alias("has_negative"))
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from refinery.operators.allocate import capped_allocation
+from refinery.operators.allocate import capped_allocation, running_total
 from refinery.plans import incremental, silver
 from refinery.sources.feeds import read_inputs
 from refinery.sources.storage import TableStore, unique_root
@@ -60,3 +60,22 @@ def test_a_total_of_exactly_the_cap(spark):
     df = spark.createDataFrame(rows, "ClientGroup string, ClientSecuredIND boolean, ClientNumber int, AmountEUR double, _rowkey long")
     for order in ("_rowkey", "AmountEUR"):
         assert capped_allocation(df.orderBy(order)).where("SecuredAmount <> AmountEUR").isEmpty()
+
+
+def test_totals_of_any_size(spark):
+    schema = "ClientGroup string, ClientSecuredIND boolean, ClientNumber int, AmountEUR double, _rowkey long"
+    amounts = {"large": [1e25, -3e20, 5.0], "cancels": [1e25, -1e25, 499_999.99, 0.01, 1.0], "minus": [-1e25, 7e5], "none": [None, 2.0]}
+    rows = [(g, True, i, a, 10 * i) for g, of_group in amounts.items() for i, a in enumerate(of_group)]
+    wanted = {"large": [500_000.0, 0.0, 0.0], "cancels": [500_000.0, -1e25, 499_999.99, 0.01, 0.0], "minus": [-1e25, 7e5], "none": [0.0, 2.0]}
+    totals = {"large": [1e25, 1e25 - 3e20, 1e25 - 3e20 + 5], "cancels": [1e25, 0.0, 499_999.99, 500_000.0, 500_001.0], "minus": [-1e25, -1e25 + 7e5], "none": [None, 2.0]}
+    for given in (rows, rows[::-1]):
+        df = spark.createDataFrame(given, schema).repartition(3)
+        assert {(r.ClientGroup, r.ClientNumber): r.SecuredAmount for r in capped_allocation(df).collect()} == {(g, i): s for g, of_group in wanted.items() for i, s in enumerate(of_group)}
+        assert {(r.ClientGroup, r.ClientNumber): r.running_total for r in running_total(df).collect()} == {(g, i): s for g, of_group in totals.items() for i, s in enumerate(of_group)}
+
+
+def test_ties_are_summed_once(spark):
+    df = spark.range(100).selectExpr("cast(id % 3 as string) ClientGroup", "true ClientSecuredIND", "cast(id as int) ClientNumber", "1.0D AmountEUR", "id _rowkey")
+    plan = capped_allocation(df)
+    plan.collect()
+    assert "ReusedExchange" in plan._jdf.queryExecution().executedPlan().toString()
