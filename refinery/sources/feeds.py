@@ -7,12 +7,15 @@ the file each row came from and its position in that file.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refinery.functions import parse_date
+
 
 def _text(*names: str) -> list[T.StructField]:
     return [T.StructField(n, T.StringType(), True) for n in names]
@@ -164,3 +167,21 @@ def read_inputs(spark: SparkSession, folder: str, specs: dict[str, SourceSpec] |
         rates=read_source(spark, specs["rates"]),
         flags=read_source(spark, specs["flags"]),
     )
+
+
+def split_broken_records(spark: SparkSession, spec: SourceSpec, dates: tuple[str, ...] = ("SnapshotDate",)) -> tuple[DataFrame, DataFrame]:
+    """The rows of an unquoted CSV delivery as text, and the records that can't be trusted.
+
+    A record is broken if its number of fields isn't that of the schema (reason ``fields``), or if one of the
+    ``dates`` isn't empty and doesn't read as a date (its name). The second table has the whole text as
+    ``record``, its number of ``fields`` and the ``reason``. Every record is in exactly one of the two.
+    """
+    names, sep = spec.schema.fieldNames(), spec.options.get("sep", ",")
+    unquoted = {"quote": "", "lineSep": "\n", "columnNameOfCorruptRecord": "_record", "sep": sep}
+    rows = read_source(spark, SourceSpec(spec.name, spec.path, "csv", spec.schema.add("_record", T.StringType()), spec.options | unquoted))
+    # Without quotes, the fields joined again are the text.
+    text = F.coalesce("_record", F.concat_ws(sep, *[F.coalesce(c, F.lit("")) for c in names]))
+    unreadable = F.coalesce(*[F.when((F.col(c) != "") & parse_date(c).isNull(), F.lit(c)) for c in dates])
+    fields = F.size(F.split(text, re.escape(sep)))
+    checked = rows.select(*names, text.alias("record"), fields.alias("fields"), F.when(fields != len(names), "fields").otherwise(unreadable).alias("reason"))
+    return checked.where("reason is null").select(*names), checked.where("reason is not null").select("record", "fields", "reason")
