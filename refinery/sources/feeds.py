@@ -178,7 +178,7 @@ def split_broken_records(spark: SparkSession, spec: SourceSpec, dates: tuple[str
     """
     names, sep = spec.schema.fieldNames(), spec.options.get("sep", ",")
     unquoted = {"quote": "", "lineSep": "\n", "columnNameOfCorruptRecord": "_record", "sep": sep}
-    rows = read_source(spark, SourceSpec(spec.name, spec.path, "csv", spec.schema.add("_record", T.StringType()), spec.options | unquoted))
+    rows = read_source(spark, SourceSpec(spec.name, spec.path, "csv", T.StructType([*spec.schema.fields, T.StructField("_record", T.StringType())]), spec.options | unquoted))
     # Without quotes, the fields joined again are the text.
     text = F.coalesce("_record", F.concat_ws(sep, *[F.coalesce(c, F.lit("")) for c in names]))
     unreadable = F.coalesce(*[F.when((F.col(c) != "") & parse_date(c).isNull(), F.lit(c)) for c in dates])
