@@ -316,8 +316,10 @@ def _alike(other: str, edits: int) -> Column:
     """Whether no more words or characters differ, by sketches and sizes, than near lines may have."""
     sizes = F.col("size"), F.col(f"{other}_size")
     allowed = F.when(sizes[0] < 0, edits).otherwise(F.greatest(F.lit(1), F.floor((F.greatest(*sizes) + WORDS_AN_EDIT // 2) / WORDS_AN_EDIT)))
-    apart = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}_{c}"))) <= 2 * allowed for c in ("sketch", "sketch_2")]
-    return apart[0] & apart[1] & (F.abs(sizes[0] - sizes[1]) <= allowed)
+    longer = F.abs(sizes[0] - sizes[1])
+    # A change flips two bits at most, something added or missing one, and there are ``longer`` of those at least.
+    apart = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}_{c}"))) <= 2 * allowed - longer for c in ("sketch", "sketch_2")]
+    return (longer <= allowed) & apart[0] & apart[1]
 
 
 def _near(docs: DataFrame, pairs: DataFrame, edits: int, words: bool) -> DataFrame:
