@@ -10,18 +10,19 @@ same inputs replaces the tables it wrote before.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators import audits, estimates, quality, reports
+from refinery.operators import audits, clients, estimates, quality, reports
 from refinery.operators.allocate import client_shares, client_sums
 from refinery.operators.allocate import running_total as running_total_op
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, typed_casts
 from refinery.operators.enrich import dated_rate_join, decode_flag, flag_lookup, size_band
 from refinery.functions import initial
 from refinery.plans import bronze, silver
-from refinery.sources.feeds import FEED_B_SCHEMA, Inputs, input_specs, read_inputs
+from refinery.sources.feeds import FEED_B_SCHEMA, Inputs, input_specs, read_flag_history, read_inputs
 from refinery.sources.storage import TableStore, read_csv_export, shared_root
 
 
@@ -396,6 +397,27 @@ def bronze_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconciliation(silver.conformed_union(feeds), spark.table("silver.Final"))
 
 
+# ---- clients over time --------------------------------------------------------------------
+
+
+def client_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one master record per client of both feeds and return the stored table."""
+    store = warehouse(spark, folder)
+    version = store.write(clients.master_records(silver.conformed_union(read_inputs(spark, folder))), silver.SILVER_LAYER, "Client_Master")
+    return store.read(silver.SILVER_LAYER, "Client_Master", version)
+
+
+def secured_flag_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of clients' secured flags, whether recorded late, and the exposure first affected."""
+    return clients.flag_changes(read_flag_history(spark, folder), silver.converted(read_inputs(spark, folder)))
+
+
+def silver_dated_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, store and export silver with the flag that held on each row's snapshot date."""
+    inputs = replace(read_inputs(spark, folder), flag_history=read_flag_history(spark, folder))
+    return silver.publish_silver(warehouse(spark, folder), inputs).table()
+
+
 # ---- estimates ----------------------------------------------------------------------------
 
 

@@ -8,12 +8,13 @@ the allocation over the staged rows, commits the silver table and exports it as
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.operators.allocate import capped_allocation
+from refinery.operators.clients import flag_at_snapshot
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, conform, union_feeds
 from refinery.operators.enrich import currency_convert, flag_lookup, size_band
 from refinery.plans.bronze import BRONZE_LAYER, BRONZE_TABLES, load_bronze, read_bronze
@@ -57,7 +58,8 @@ def enriched(inputs: Inputs, keyed: bool = True) -> DataFrame:
     fan-out rows of one feed row apart among rows flagged true. A 64-bit key keeps the
     per-tie minimum a hash aggregate with map-side combine.
     """
-    s = size_band(flag_lookup(converted(inputs, keyed), inputs.flags))
+    rows, history = converted(inputs, keyed), inputs.flag_history
+    s = size_band(flag_lookup(rows, inputs.flags) if history is None else flag_at_snapshot(rows, history))
     cols = [F.col(x) for x in ENRICHED_COLUMNS]
     if keyed:
         cols.append(F.xxhash64(F.col("_rk"), F.coalesce(F.col("_rate_id"), F.lit(""))).alias("_rowkey"))
@@ -129,7 +131,7 @@ def publish_from_bronze(store: TableStore, inputs: Inputs, export: bool = True)
     """Replace the bronze tables by ``inputs``, whatever files those come from, build silver from the
     stored tables, and name all five in SQL: ``bronze.Source1`` and so on, and ``silver.Final``."""
     load_bronze(store, inputs)
-    run = publish_silver(store, read_bronze(store), export)
+    run = publish_silver(store, replace(read_bronze(store), flag_history=inputs.flag_history), export)
     for name in BRONZE_TABLES:
         store.name_in_sql(BRONZE_LAYER, name)
     store.name_in_sql(SILVER_LAYER, SILVER_TABLE, run.silver_version)

@@ -67,6 +67,15 @@ FLAGS_SCHEMA = T.StructType(
     ]
 )
 
+FLAG_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), True),
+        T.StructField("ClientNumber", T.LongType(), True),
+        T.StructField("ClientSecuredInd", T.StringType(), True),
+        T.StructField("ValidFrom", T.DateType(), True),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class SourceSpec:
@@ -119,12 +128,16 @@ def with_row_key(df: DataFrame, source_tag: str, id_col: str | None = None) -> D
 
 @dataclass(frozen=True)
 class Inputs:
-    """The four raw inputs of one extract delivery."""
+    """The four raw inputs of one extract delivery.
+
+    With ``flag_history``, each row's flag is the one that held on its snapshot date, and ``flags`` aren't used.
+    """
 
     feed_a: DataFrame
     feed_b: DataFrame
     rates: DataFrame
     flags: DataFrame
+    flag_history: DataFrame | None = None
 
 
 # The inputs inside a delivery folder. A feed may be one file, a folder of part files, or several of
@@ -169,6 +182,11 @@ def read_inputs(spark: SparkSession, folder: str, specs: dict[str, SourceSpec] |
     )
 
 
+def read_flag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered, dated entries of clients' secured flags that a delivery folder may hold."""
+    return read_source(spark, SourceSpec("Client_Secured_History", f"{folder.rstrip('/')}/client_secured_history.parquet", schema=FLAG_HISTORY_SCHEMA))
+
+
 def split_broken_records(spark: SparkSession, spec: SourceSpec, dates: tuple[str, ...] = ("SnapshotDate",)) -> tuple[DataFrame, DataFrame]:
     """The rows of an unquoted CSV delivery as text, and the records that can't be trusted.
 

@@ -128,6 +128,15 @@ def with_steps(select: str) -> str:
     return f"WITH {STEPS}\n{select}"
 
 
+def _last_known(c: str) -> str:
+    """Per client, the value of a column that its latest snapshot with a known value has most often."""
+    counts = f"SELECT ClientNumber, {c} AS v, SnapshotDate AS d, count(*) AS n FROM conformed WHERE CAST({c} AS VARCHAR) <> '' GROUP BY ALL"
+    latest = f"SELECT * FROM ({counts}) QUALIFY rank() OVER (PARTITION BY ClientNumber ORDER BY d DESC NULLS LAST) = 1"
+    return f"SELECT ClientNumber, first(v ORDER BY n DESC, v) AS v, count(*) > 1 AS several FROM ({latest}) GROUP BY ClientNumber"
+
+
+_MASTER = ("ClientGroup", "Country", "NumberOfEmployees", "OnboardingDate")
+
 # One statement per query whose result is fixed, keyed by the query it describes.
 STATEMENTS = {
     "conform_feed_a": f"SELECT {CONFORMED_COLUMNS} FROM ({CONFORMED_A})",
@@ -290,6 +299,22 @@ STATEMENTS = {
         "ON b.SourceSystem IS NOT DISTINCT FROM s.SourceSystem AND b.OriginalCurrency IS NOT DISTINCT FROM s.OriginalCurrency "
         "AND b.SnapshotDate IS NOT DISTINCT FROM s.SnapshotDate"
     ),
+    "client_master": with_steps(
+        f"SELECT c.ClientNumber, {', '.join(f'{c}_.v AS {c}' for c in _MASTER)}, "
+        f"[x FOR x IN [{', '.join(f"CASE WHEN {c}_.several THEN '{c}' END" for c in _MASTER)}] IF x IS NOT NULL] AS contested, "
+        "sources, first_snapshot, last_snapshot FROM (SELECT ClientNumber, coalesce(list_sort(list(DISTINCT SourceSystem) FILTER (WHERE SourceSystem IS NOT NULL)), []) AS sources, "
+        "min(SnapshotDate) AS first_snapshot, max(SnapshotDate) AS last_snapshot FROM conformed WHERE ClientNumber IS NOT NULL GROUP BY ClientNumber) c "
+        + " ".join(f"LEFT JOIN ({_last_known(c)}) {c}_ ON {c}_.ClientNumber = c.ClientNumber" for c in _MASTER)
+    ),
+    "secured_flag_changes": with_steps(
+        "SELECT e.ClientNumber, e.ValidFrom AS changed_on, old_flag, flag AS new_flag, "
+        "EXISTS (SELECT 1 FROM client_secured_history h WHERE h.ClientNumber = e.ClientNumber AND h.change_id < e.change_id AND h.ValidFrom > e.ValidFrom) AS recorded_late, "
+        "s.SnapshotDate AS snapshot, s.eur AS exposure_eur FROM (SELECT *, lag(flag) OVER w AS old_flag, row_number() OVER w AS place FROM ("
+        "SELECT *, CASE ClientSecuredInd WHEN 'Y' THEN TRUE WHEN 'N' THEN FALSE END AS flag FROM client_secured_history WHERE ClientNumber IS NOT NULL AND ValidFrom IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY ClientNumber, ValidFrom ORDER BY change_id DESC) = 1) WINDOW w AS (PARTITION BY ClientNumber ORDER BY ValidFrom)) e "
+        "ASOF LEFT JOIN (SELECT ClientNumber, SnapshotDate, sum(AmountEUR) AS eur FROM converted WHERE ClientNumber IS NOT NULL AND SnapshotDate IS NOT NULL GROUP BY ALL) s "
+        "ON s.ClientNumber = e.ClientNumber AND e.ValidFrom <= s.SnapshotDate WHERE place > 1 AND flag IS DISTINCT FROM old_flag"
+    ),
     "rate_key_duplicates": "SELECT Currency, SnapshotDate, count(*) AS copies, count(DISTINCT ExchangeRate) AS distinct_rates, "
     "count(DISTINCT ExchangeRate) > 1 AS conflicting FROM exchange_rates GROUP BY ALL HAVING count(*) >= 2",
     "conflicting_secured_flags": "SELECT ClientNumber, count(*) FILTER (WHERE ClientSecuredInd = 'Y') AS yes_rows, "

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("source1", "source2", "exchange_rates", "client_secured_ind")
+TABLES = ("source1", "source2", "exchange_rates", "client_secured_ind", "client_secured_history")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -57,6 +57,8 @@ JOBS = {
     "conflicting_secured_flags": jobs.conflicting_secured_flags,
     "unmatched_clients": jobs.unmatched_clients,
     "orphan_flags": jobs.orphan_flags,
+    "client_master": jobs.client_master,
+    "secured_flag_changes": jobs.secured_flag_changes,
     "feed_b_repeats": jobs.feed_b_repeats,
 }
 
