@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,25 +84,33 @@ class ToxicityModel:
         return float(np.interp(level, self.levels, self.chances))
 
 
-def fit_words(texts: DataFrame, prior: float = 0.1, least_z: float = 3.0, most_words: int = 50_000, drift: float = 0.1) -> ToxicityModel:
-    """Word scores from all rows of ``text`` and ``toxic`` (1 or not).
+def count_words(texts: DataFrame) -> DataFrame:
+    """In how many clean and toxic texts of each ``part`` each word is, from rows of ``text``, ``toxic`` (1 or not) and ``part``.
 
     A word counts once for each text, so that a text which repeats it is no more evidence than another.
-    ``prior`` is the weight of the Dirichlet prior, which has the word shares of all texts, against
-    the counts themselves. A word scores if its log-odds is ``least_z`` standard errors above zero. ``most_words`` bounds the model, and so what
-    is sent to the executors, by keeping the words of the largest z.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: tuple[Counter, Counter] = (Counter(), Counter())
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                found[toxic == 1].update(set(words_of(text)))
-            both = list(found[0].keys() | found[1].keys())
-            yield pa.RecordBatch.from_pydict({"word": both, "clean": [found[0][w] for w in both], "toxic": [found[1][w] for w in both]}, pa.schema({"word": pa.string(), "clean": pa.int64(), "toxic": pa.int64()}))
-
-    counts = texts.select("text", "toxic").mapInArrow(count, "word string, clean long, toxic long")
-    counts = counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
+            found: dict[bool, Counter] = {False: Counter(), True: Counter()}
+            for text, toxic, part in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "part")), strict=True):
+                found[toxic == 1].update((part, w) for w in set(words_of(text)))
+            both = list(found[False].keys() | found[True].keys())
+            columns = [[p for p, _ in both], [w for _, w in both], [found[False][k] for k in both], [found[True][k] for k in both]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.int64(), pa.int64()), strict=True)], names=["part", "word", "clean", "toxic"])
+
+    counts = texts.select("text", "toxic", "part").mapInArrow(count, "part int, word string, clean long, toxic long")
+    return counts.groupBy("part", "word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
+
+
+def score_words(counts: DataFrame, prior: float = 0.1, least_z: float = 2.0, most_words: int = 50_000, drift: float = 0.1) -> ToxicityModel:
+    """Word scores from a result of ``count_words``, all parts together.
+
+    ``prior`` is the weight of the Dirichlet prior, which has the word shares of all texts, against
+    the counts themselves. A word scores if its log-odds is ``least_z`` standard errors above zero. ``most_words``
+    bounds the model, and so what is sent to the executors, by keeping the words of the largest z.
+    """
+    counts = counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     n = counts.agg(F.coalesce(F.sum("clean"), F.lit(0)).alias("clean"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     weight = prior * (n.clean + n.toxic)
     share = (F.col("clean") + F.col("toxic")) * prior
@@ -127,15 +135,21 @@ def fit_words(texts: DataFrame, prior: float = 0.1, least_z: float = 3.0, most_w
     return ToxicityModel(scores, drift, low, max(1e-9, 1 - rest * math.exp(-low * drift)))
 
 
-def calibrate(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
-    """Add the share of toxic rows at each level of significance, made to rise with the level."""
+def calibrate(model: ToxicityModel, judges: Sequence[ToxicityModel], texts: DataFrame) -> ToxicityModel:
+    """Add the share of toxic rows at each level of significance, made to rise with the level.
+
+    The level of a row is the one that the judge of its ``part`` gives it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(judges)
 
     def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judges = shared.value
         for batch in batches:
-            found = [round(2 * model.level(model.passages(words_of(t)))) for t in batch.column("text").to_pylist()]
+            rows = zip(batch.column("text").to_pylist(), batch.column("part").to_pylist(), strict=True)
+            found = [round(2 * judges[part].level(judges[part].passages(words_of(t)))) for t, part in rows]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column("toxic").cast(pa.int64())], names=["level", "toxic"])
 
-    counts = texts.select("text", "toxic").mapInArrow(levels, "level long, toxic long")
+    counts = texts.select("text", "toxic", "part").mapInArrow(levels, "level long, toxic long")
     # At most one row for each half step from -20 to 60.
     rows = counts.groupBy("level").agg(F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("toxic")).orderBy("level").collect()
     total = sum(r.n for r in rows)
@@ -151,13 +165,17 @@ def calibrate(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
     return ToxicityModel(model.scores, model.drift, model.decay, model.rate, tuple(points), tuple(points.values()))
 
 
-def fit_toxicity(texts: DataFrame, **options) -> ToxicityModel:
-    """Learn word scores and probabilities from all rows of ``text`` and ``toxic``; see ``fit_words``.
+def fit_toxicity(texts: DataFrame, parts: int = 4, **options) -> ToxicityModel:
+    """Learn word scores and probabilities from all rows of ``text`` and ``toxic``; see ``score_words``.
 
-    Rows with a null label are left out. Without any rows, every text scores 0.
+    Words look stronger in the texts that they were learned from than in new ones. So each of ``parts`` parts of the rows
+    is judged by words of the others, and the probabilities follow from that. Equal texts are in one part. Rows with a
+    null label are left out. Without any rows, every text scores 0.
     """
-    texts = texts.where("toxic is not null")
-    return calibrate(fit_words(texts, **options), texts)
+    texts = texts.where("toxic is not null").withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int"))
+    counts = count_words(texts)
+    judges = [score_words(counts.where(F.col("part") != part), **options) for part in range(parts)]
+    return calibrate(score_words(counts, **options), judges, texts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, least: float = 3.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
