@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.words import Words
@@ -119,8 +119,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35, id_column: str = "
             counts = blocks.groupBy("block").applyInArrow(send(size, None), "mark long, n long, block int")
         else:
             counts = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(send(size, earlier), "mark long, n long, block int")
-        # A hash has at most one row from each block, however often it occurs.
-        repeated = counts.groupBy("mark").agg(F.sum("n").alias("n"), F.collect_set("block").alias("blocks")).where("n > 1")
-        found, earlier = repeated.select("mark", F.explode("blocks").alias("block")), size
+        # A hash has at most one row from each block, however often it occurs. The rows of one are never put together
+        # in memory: the window spills.
+        everywhere = F.sum("n").over(Window.partitionBy("mark"))
+        found, earlier = counts.select("mark", "block", everywhere.alias("n")).where("n > 1").select("mark", "block"), size
     done = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(rest, f"id {kind}, n_words long, n_removed long, text string")
     return done.withColumnRenamed("id", id_column)
