@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROUNDS = 8
-_EDGE = r"(?<![\w.+-])"
+_EDGE = r"(?<![\w\p{L}.+-])"
 _END = r"(?![\w])"
-_EMAIL = r"[\w.+%-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+_EMAIL = r"[\w\p{L}\p{M}.+%-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _DATE = r"(?:\d{4}-\d\d-\d\d|\d\d?([./-])\d\d?\1\d{4})"
 _CARD = r"\d(?:[ -]?\d){12,18}"
@@ -41,7 +41,7 @@ _FIRST_DAY = "1900-01-01"
 _DAYS = 270
 
 
-def _keyed(key: str, *parts: Column) -> Column:
+def _keyed(key: str | Column, *parts: Column) -> Column:
     """A number below 2**32 that only holders of the key can compute."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
@@ -53,7 +53,7 @@ def _feistel(left: Column, right: Column, shift) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, lambda a, n: F.struct(a["r"].alias("l"), shift(a["l"], a["r"], n).alias("r")))
 
 
-def permute_number(value: Column, half: int, key: str, low: int | None = None) -> Column:
+def permute_number(value: Column, half: int, key: str | Column, low: int | None = None) -> Column:
     """A permutation of the whole numbers below ``half`` times ``low``, by default ``half`` squared."""
     value, low = value.cast("long"), low or half
     shift = lambda x, by, n: F.pmod(x + _keyed(key, n, by), F.when(n % 2 == 1, half).otherwise(low)).cast("long")
@@ -61,7 +61,7 @@ def permute_number(value: Column, half: int, key: str, low: int | None = None) -
     return F.transform(F.array(_feistel(F.floor(value / low).cast("long"), value % low, shift)), done)[0]
 
 
-def permute_characters(value: Column, key: str) -> Column:
+def permute_characters(value: Column, key: str | Column) -> Column:
     """A permutation of texts of two or more ASCII letters and digits that keeps each one's kind and case."""
 
     def moved(character: Column, by: Column) -> Column:
@@ -93,11 +93,22 @@ def _in_format(value: Column, characters: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), put), "")
 
 
-def _characters(value: Column, key: str) -> Column:
+def _characters(value: Column, key: str | Column) -> Column:
     return F.when(F.length(_plain(value)) < 2, value).otherwise(_bind(permute_characters(_plain(value), key), lambda x: _in_format(value, x)))
 
 
-def _after(value: Column, prefix: str, key: str) -> Column:
+def _mail_name(value: Column, key: str | Column) -> Column:
+    """The name of a mail address in its own format.
+
+    One of a single letter or with letters beyond ASCII is written as two letters, two hyphens and its permuted UTF-8
+    bytes. So is every name that begins like that, which keeps different names apart.
+    """
+    spelled = F.lower(F.hex(F.encode(value, "UTF-8")))
+    own = (F.length(_plain(value)) >= 2) & ~value.rlike(r"[^\x00-\x7F]|^[a-z]{2}--")
+    return F.when(own, _characters(value, key)).otherwise(F.concat(F.lit("xn--"), permute_characters(spelled, key)))
+
+
+def _after(value: Column, prefix: str, key: str | Column) -> Column:
     """The value permuted but for what the pattern ``prefix`` matches at its start."""
     kept = F.regexp_extract(value, f"^(?:{prefix})", 0)
     return F.concat(kept, _characters(F.substring(value, F.length(kept) + 1, F.length(value)), key))
@@ -115,7 +126,7 @@ def _luhn(value: Column) -> Column:
     return _bind(_plain(value), lambda x: (_check_sum(F.substring(x, F.lit(1), F.length(x) - 1)) + F.substring(x, F.length(x), F.lit(1)).cast("int")) % 10 == 0)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: str | Column) -> Column:
     """Another number of the same length with a right check digit."""
     body = F.substring(_plain(value), F.lit(1), F.length(_plain(value)) - 1)
     end = lambda new: F.pmod(-_check_sum(new), F.lit(10)).cast("string")
@@ -131,7 +142,7 @@ def _mod_97(characters: Column) -> Column:
     return F.aggregate(codes, F.lit(0), add)
 
 
-def _account(value: Column, key: str) -> Column:
+def _account(value: Column, key: str | Column) -> Column:
     """Another number of the same country with right check digits."""
     country = F.substring(value, 1, 2)
     checked = lambda new: F.concat(country, F.lpad((98 - _mod_97(F.concat(country, F.lit("00"), new))).cast("string"), 2, "0"), new)
@@ -139,7 +150,7 @@ def _account(value: Column, key: str) -> Column:
     return _bind(_bind(rest, checked), lambda x: _in_format(value, x))
 
 
-def _social(value: Column, key: str) -> Column:
+def _social(value: Column, key: str | Column) -> Column:
     """Another number that can be given out: areas 001 to 899 but 666, no group 00 and no serial 0000."""
     area, group, serial = (F.split(value, "-")[i].cast("int") for i in range(3))
     place = F.when(area > 666, area - 2).otherwise(area - 1) * 99 + group - 1
@@ -163,7 +174,7 @@ def _day(value: Column) -> tuple[Column, Column, Column]:
     return F.datediff(found, F.lit(_FIRST_DAY).cast("date")), iso, month_first
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: str | Column) -> Column:
     """Another day in the same notation."""
     mark = F.regexp_extract(value, r"[./-]", 0)
     number, iso, month_first = _day(value)
@@ -172,7 +183,7 @@ def _date(value: Column, key: str) -> Column:
     return _bind(F.date_add(F.lit(_FIRST_DAY).cast("date"), permute_number(number, _DAYS, key).cast("int")), write)
 
 
-def _network_address(value: Column, key: str) -> Column:
+def _network_address(value: Column, key: str | Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda a, x: a * 256 + x)
     byte = lambda x, n: F.shiftright(x, n).bitwiseAND(F.lit(255)).cast("string")
@@ -200,10 +211,10 @@ def valid_part(value: Column) -> Column:
     )
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str | Column) -> Column:
     """The pseudonym of one valid value in one of the known formats; other text stays."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    email = F.concat(_characters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
+    email = F.concat(_mail_name(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
     return (
         F.when(value.contains("@"), email)
         .when(whole(_ADDRESS), _network_address(value, key))
@@ -222,17 +233,19 @@ def replace_personal_values(docs: DataFrame, key: str, id_column: str = "doc_id"
 
     Covers email and network addresses, calendar dates, card, phone, social security and bank account
     numbers, and credentials. What only looks like one, by its check digits or as no such number is given
-    out, stays and isn't counted. ``key`` must stay secret: with it, every pseudonym can be turned back.
+    out, stays and isn't counted. ``key`` must stay secret: with it, every pseudonym can be turned back. It is read from
+    a table of one row, so that plans and event logs don't show it.
     A null text stays null and has no values. One row for each input row, with no other input column.
     """
-    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), secret.alias("key"))
     found = F.when(F.col("text").rlike(_VALUES), F.regexp_extract_all("text", F.lit(_VALUES), F.lit(0))).otherwise(F.array().cast("array<string>"))
     rows = rows.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
     between = F.split("text", _VALUES)
     joined = F.array_join(F.transform(between, lambda x, i: F.concat(x, F.coalesce(F.get(F.col("new"), i), F.lit("")))), "")
     rows = rows.withColumn("valid", F.transform("found", valid_part))
     rest = lambda x, part: F.substring(x, F.length(part) + 1, F.length(x))
-    new = F.zip_with("found", "valid", lambda x, part: F.when(part.isNull(), x).otherwise(F.concat(pseudonym(part, key), rest(x, part))))
+    new = F.zip_with("found", "valid", lambda x, part: F.when(part.isNull(), x).otherwise(F.concat(pseudonym(part, F.col("key")), rest(x, part))))
     return rows.withColumn("new", F.when(F.size("found") > 0, new)).select(
         F.col("id").alias(id_column), F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"), F.size(F.array_compact("valid")).cast("long").alias("n_values")
     )
