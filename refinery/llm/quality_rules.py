@@ -77,21 +77,32 @@ def quality_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(docs: DataFrame, rules: Mapping[str, Column], rows: int = 1000, text_column: str = "text") -> list[str]:
+def base_failed() -> Column:
+    """Fewer than 10 words, or more than a fifth of them in repeated windows."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def order_rules(docs: DataFrame, rules: Mapping[str, Column], rows: int = 1000, text_column: str = "text", times: int = 20) -> list[str]:
     """The rules by how many texts they reject for the time they take, best first.
 
-    Both are measured on a sample of about ``rows`` documents. The order changes only the time that the
-    cascade takes, never its verdicts.
+    Both are measured on a sample of about ``rows`` documents, less those that the base check rejects, as no rule sees
+    them. Each rule runs ``times`` times on it, and what a job takes without a rule is subtracted. The order changes only
+    the time that the cascade takes, never its verdicts.
     """
     share = min(1.0, rows / max(1, docs.count()))
-    sample = text_statistics(docs.select(F.lit(0).alias("id"), text_column).sample(share, seed=7), "id", text_column).checkpoint()
-    sample.agg(F.max("n_words")).collect()
-    worth = {}
-    for name, fails in rules.items():
+    sample = text_statistics(docs.select(F.lit(0).alias("id"), text_column).sample(share, seed=7), "id", text_column).where(~base_failed()).checkpoint()
+    repeated = sample.withColumn("_time", F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+    def measured(fails: Column) -> tuple[float, int]:
+        repeated.agg(F.count_if(fails)).first()  # compiles the code
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(fails)).first()[0]
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -worth[name])
+        rejected = repeated.agg(F.count_if(fails)).first()[0]
+        return time.perf_counter() - began, rejected
+
+    job, _ = measured(F.col("n_words") < 0)
+    found = {name: measured(fails) for name, fails in rules.items()}
+    # Differences below a millisecond are noise.
+    return sorted(rules, key=lambda name: -(found[name][1] / times + 0.5) / max(found[name][0] - job, 1e-3))
 
 
 def passes(rules: Mapping[str, Column], order: list[str]) -> Column:
@@ -112,6 +123,5 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     statistics = text_statistics(docs, id_column, text_column)
     rules = quality_rules()
     order = order_rules(docs, rules, text_column=text_column)
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = statistics.withColumn("base_failed", failed)
+    judged = statistics.withColumn("base_failed", base_failed())
     return judged.select(id_column, *STATISTICS, "base_failed", F.when(F.col("base_failed"), False).otherwise(passes(rules, order)).alias("kept"))
