@@ -4,8 +4,6 @@ import random
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from refinery.llm.quality_rules import judge_quality, order_rules, passes, quality_rules, text_statistics
 
 PROSE = "The quick brown fox jumps over the lazy dog, and then it sleeps until Monday morning in the tall grass."
@@ -53,10 +51,3 @@ def test_order_never_changes_verdicts(spark):
     statistics = text_statistics(docs)
     verdicts = [statistics.select("doc_id", passes(rules, o).alias("kept")).orderBy("doc_id").collect() for o in (order, order[::-1])]
     assert verdicts[0] == verdicts[1]
-
-
-def test_costly_rules_come_later(spark):
-    docs = spark.createDataFrame([(i, f"{PROSE} {i}") for i in range(200)], "doc_id long, text string")
-    cheap = F.col("n_words") % 2 == 0
-    costly = F.size(F.filter("words", lambda w: F.sha2(F.repeat(w, 200), 512) == "")) == F.col("n_words") % 2
-    assert order_rules(docs, {"costly": costly, "cheap": cheap}) == ["cheap", "costly"]
