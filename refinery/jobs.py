@@ -109,7 +109,7 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.preview(_staged_silver(spark, folder))
+    return silver.preview(read_inputs(spark, folder))
 
 
 # ---- steps of the build -------------------------------------------------------------------

@@ -178,6 +178,7 @@ def capped_allocation(
     amount: str = "AmountEUR",
     rank_key: str = "_rowkey",
     out: str = "SecuredAmount",
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Share ``cap`` per group among rows flagged true, in ascending order key (NULL first).
 
@@ -186,13 +187,14 @@ def capped_allocation(
     gives 0; a total within the cap gives the row's own amount (even NULL or negative);
     otherwise the tie's first row (smallest ``rank_key``) gets ``max(cap - before, 0)`` and the
     tie's other rows 0. Snapshots and feeds share one cap, as neither is a partition key.
-    Column order of ``df`` is kept and ``out`` is appended.
+    Column order of ``df`` is kept and ``out`` is appended. If ``df`` holds only some of the rows that share
+    the caps, ``among`` has all rows of their groups.
     """
     cols = df.columns
     is_true = F.col(flag) == F.lit(True)
     eligible = df.where(is_true)
     others = df.where(~is_true | F.col(flag).isNull())
-    ties = tie_prefix(eligible, [group], order, amount, rank_key=rank_key)
+    ties = tie_prefix(eligible if among is None else among.where(is_true), [group], order, amount, rank_key=rank_key)
     j = _attach_ties(eligible, ties, [group, order])
     share = (
         F.when(F.col("_total").isNull(), F.lit(0.0))

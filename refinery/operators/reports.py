@@ -43,11 +43,6 @@ def unsecured_original_total(silver: DataFrame, name: str = "TotalSumOriginalAmo
     return silver.where(F.col("ClientSecuredIND") == F.lit(False)).agg(F.sum("OriginalAmount").alias(name))
 
 
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """A first look: ``n`` rows in no defined order."""
-    return df.limit(n)
-
-
 def size_band_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy("SourceSystem", "EnterprizeSize").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("AmountEUR").alias("eur_total")

@@ -8,6 +8,7 @@ the allocation over the staged rows, commits the silver table and exports it as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from refinery.operators.allocate import capped_allocation
 from refinery.operators.clients import flag_at_snapshot
-from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, conform, union_feeds
-from refinery.operators.enrich import currency_convert, flag_lookup, size_band
+from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, Field, conform, union_feeds
+from refinery.operators.enrich import currency_convert, dated_rate_join, flag_lookup, size_band
 from refinery.plans.bronze import BRONZE_LAYER, BRONZE_TABLES, load_bronze, read_bronze
 from refinery.sources.feeds import Inputs, with_row_key
 from refinery.sources.storage import TableStore, export_csv
@@ -78,17 +79,38 @@ def silver(inputs: Inputs) -> DataFrame:
     return allocate(enriched(inputs))
 
 
+def preview(inputs: Inputs, n: int = 20) -> DataFrame:
+    """A first look at the silver table: ``n`` of its rows, in no defined order.
+
+    No join of the build loses rows, so ``n`` rows of each feed are enough. Only their client groups are allocated.
+    """
+    few = replace(inputs, feed_a=inputs.feed_a.limit(n), feed_b=inputs.feed_b.limit(n))
+    shown = enriched(few).limit(n).checkpoint()
+    groups = [r.ClientGroup for r in shown.select("ClientGroup").distinct().collect()]
+    same = F.col("ClientGroup").isin([g for g in groups if g is not None])
+    among = enriched(inputs).where(same | F.col("ClientGroup").isNull() if None in groups else same)
+    return capped_allocation(shown, among=among).select(*SILVER_COLUMNS)
+
+
+def _rows_by_rate_key(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """How many rows of a raw feed have each currency and snapshot date; only distinct texts are parsed."""
+    keys = [f for f in fields if f.target in ("OriginalCurrency", "SnapshotDate")]
+    return feed.groupBy(*[f.source for f in keys]).agg(F.count("*").alias("rows")).select(*[f.column() for f in keys], "rows")
+
+
 def stage_counts(inputs: Inputs, enriched_rows: DataFrame | None = None) -> DataFrame:
     """Rows after each stage of the build, which expose lost rows and joins that multiply them.
 
-    Counts need few columns, so most of them come from the file footers. ``enriched_rows`` saves the
-    flag join where the enriched rows are stored already.
+    The feeds' own counts come from the file footers, and rates are joined to row counts instead of rows.
+    ``enriched_rows`` saves the flag join where the enriched rows are stored already.
     """
-    last = enriched(inputs, keyed=False) if enriched_rows is None else enriched_rows
-    frames = [conformed_feed_a(inputs), conformed_feed_b(inputs), conformed_union(inputs), converted(inputs), last]
-    counts = [df.count() for df in frames]
+    a, b = inputs.feed_a.count(), inputs.feed_b.count()
+    keys = _rows_by_rate_key(inputs.feed_a, FEED_A_FIELDS).unionByName(_rows_by_rate_key(inputs.feed_b, FEED_B_FIELDS))
+    rated = dated_rate_join(keys, inputs.rates).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    flagged = (enriched(inputs, keyed=False) if enriched_rows is None else enriched_rows).count()
     # The size band is a column rule and keeps every row of the flag join.
-    return inputs.feed_a.sparkSession.createDataFrame(list(zip(STAGES, [*counts, counts[-1]])), "stage string, rows bigint")
+    counts = [a, b, a + b, rated, flagged, flagged]
+    return inputs.feed_a.sparkSession.createDataFrame(list(zip(STAGES, counts)), "stage string, rows bigint")
 
 
 def stage_enriched(store: TableStore, inputs: Inputs) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators.allocate import client_shares, client_sums, merged_sums
+from refinery.operators.allocate import client_shares, client_sums
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, conform, union_feeds
 from refinery.operators.enrich import dated_rate_join, flag_lookup, size_band, convert_amount
 from refinery.operators.quality import unconverted_rows
@@ -24,6 +24,8 @@ from refinery.sources.feeds import FEED_A_SCHEMA, FEED_B_SCHEMA, INPUT_FILES, wi
 from refinery.sources.storage import TableStore
 
 FEEDS = {"feed_a": (FEED_A_SCHEMA, "Source1"), "feed_b": (FEED_B_SCHEMA, "Source2")}
+# Batches after which a table that each of them adds to is merged, so that readers never open many folders.
+MERGE_EVERY = 50
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -116,26 +118,41 @@ def snapshot_totals(spark: SparkSession, folder: str, rates: DataFrame, store: T
     return store.read("stream", "snapshot_totals")
 
 
-def group_allocation(spark: SparkSession, folder: str, rates: DataFrame, flags: DataFrame, store: TableStore) -> DataFrame:
-    """Keep each group's secured euro amount and capped allocation current as rows arrive.
+def _latest(log: DataFrame, *keys: str) -> DataFrame:
+    """What the last batch that touched a key says of it, with the number of that batch."""
+    said = F.struct(*[c for c in log.columns if c not in keys])
+    return log.groupBy(*keys).agg(F.max_by(said, "batch").alias("_said")).select(*keys, "_said.*")
+
 
-    What is kept is one row of sums for each client of a group, whose size doesn't depend on how many
-    rows have arrived. A micro-batch adds its own sums to those of the batch before it, so a replayed
-    batch gives the same result. A late, lower client number changes the shares of later ones, which
-    is why shares are always taken from all sums.
+def live_allocation(rows: DataFrame, store: TableStore, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Keep each group's secured euro amount and capped allocation current as enriched ``rows`` stream in.
+
+    The sums of each client of a group live in the stream's state, spread over all tasks however large a group is.
+    A micro-batch adds the new sums of its own clients to the table ``stream.client_sums``, and then the new totals
+    of its own groups to ``stream.group_allocation``, taken from all clients of these: a late, lower client number
+    changes the shares of later ones. Nothing is written of other groups. A replayed batch says the same again.
+    Every ``merge_every`` batches, what was added is merged into a new version of each table.
     """
+    secured_eur, allocated = F.sum("secured_eur").alias("secured_eur"), F.sum("secured_amount").alias("allocated")
 
-    def table(batch_id: int) -> str:
-        return f"client_sums_{batch_id:09d}"
+    def add(said: DataFrame, batch_id: int, table: str, *keys: str) -> DataFrame:
+        store.add(said.withColumn("batch", F.lit(batch_id).cast("long")), "stream", table, f"{batch_id:09d}")
+        if (batch_id + 1) % merge_every == 0:
+            store.write(_latest(store.read("stream", table), *keys), "stream", table)
+        return store.read("stream", table)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = client_sums(batch)
-        if batch_id:
-            sums = merged_sums(store.read("stream", table(batch_id - 1)).unionByName(sums))
-        kept = store.read("stream", table(batch_id), store.write(sums, "stream", table(batch_id)))
-        totals = client_shares(kept).groupBy("ClientGroup")
-        store.write(totals.agg(F.sum("secured_eur").alias("secured_eur"), F.sum("secured_amount").alias("allocated")), "stream", "group_allocation")
+        log = add(batch, batch_id, "client_sums", "ClientGroup", "ClientNumber")
+        changed = log.where(F.col("batch") == batch_id).select(F.col("ClientGroup").alias("_changed")).distinct()
+        of_changed = log.join(changed, F.col("ClientGroup").eqNullSafe(F.col("_changed")), "left_semi")
+        shares = client_shares(_latest(of_changed, "ClientGroup", "ClientNumber").drop("batch"))
+        add(shares.groupBy("ClientGroup").agg(secured_eur, allocated), batch_id, "group_allocation", "ClientGroup")
 
-    s = enriched_stream(spark, folder, rates, flags)
-    run_available(s.writeStream.foreachBatch(update).option("checkpointLocation", f"{store.root}/_checkpoints/group_allocation"))
-    return store.read("stream", "group_allocation")
+    progress = f"{store.root}/_checkpoints/live_allocation"
+    run_available(client_sums(rows).writeStream.outputMode("update").foreachBatch(update).option("checkpointLocation", progress))
+    return _latest(store.read("stream", "group_allocation"), "ClientGroup").drop("batch")
+
+
+def group_allocation(spark: SparkSession, folder: str, rates: DataFrame, flags: DataFrame, store: TableStore) -> DataFrame:
+    """The :func:`live_allocation` of both feeds."""
+    return live_allocation(enriched_stream(spark, folder, rates, flags), store)

@@ -1,6 +1,7 @@
 """End-to-end checks of the stored, exported, streamed and refreshed silver table."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from refinery.operators import reports
 from refinery.plans import silver
 from refinery.sources.feeds import read_inputs
 from refinery.sources.storage import TableStore, export_csv, read_csv_export, unique_root
+from refinery.streaming.feeds import live_allocation
 from tests.compare import assert_same_rows
 
 
@@ -54,6 +56,47 @@ def test_stage_counts_add_up(spark, small):
     assert counts["after_bands"] == counts["after_flags"] >= counts["after_rates"] >= counts["union"]
 
 
+def test_preview_shows_rows_of_the_table(spark, small):
+    inputs = read_inputs(spark, small)
+    shown = jobs.silver_preview(spark, small)
+    assert shown.columns == silver.SILVER_COLUMNS and shown.count() == 20
+    # The last bits of shares may differ, as sums are taken in another order.
+    rounded = F.round("SecuredAmount", 6).alias("SecuredAmount")
+    table = silver.silver(inputs)
+    for n in (20, 300):
+        some = silver.preview(inputs, n).select(*silver.SILVER_COLUMNS[:-1], rounded)
+        assert some.count() == n and some.exceptAll(table.select(*silver.SILVER_COLUMNS[:-1], rounded)).isEmpty()
+    few = replace(inputs, feed_a=inputs.feed_a.limit(3), feed_b=inputs.feed_b.where("false"))
+    assert_same_rows(_rows(silver.preview(few, 50)), _rows(silver.silver(few)), "all rows")
+
+
+def test_a_batch_writes_only_its_own_groups(spark):
+    store = TableStore(spark, unique_root(spark, "live-test"))
+    columns = "ClientGroup string, ClientNumber int, AmountEUR double, ClientSecuredIND boolean"
+    # The last client of "a" arrives first; a null group, a null amount and an unsecured row come along.
+    arrivals = [
+        [("a", 9, 400000.0, True), ("b", 1, 5.0, True), (None, 2, 7.0, True), ("c", 3, None, True)],
+        [("a", 1, 300000.0, True), ("a", 9, 50000.0, True)],
+        [("b", 1, 600000.0, True), ("d", 4, 9.0, False)],
+    ]
+    expected = [
+        {"a": (400000.0, 400000.0), "b": (5.0, 5.0), None: (7.0, 7.0), "c": (None, 0.0)},
+        {"a": (750000.0, 500000.0)},
+        {"b": (600005.0, 500000.0), "d": (None, 0.0)},
+    ]
+    known = {}
+    for batch, (rows, changed) in enumerate(zip(arrivals, expected, strict=True)):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{store.root}/arriving")
+        stream = spark.readStream.schema(columns).parquet(f"{store.root}/arriving")
+        known |= changed
+        # Merging after the second batch changes nothing, nor does a run without new rows.
+        for _ in range(2):
+            found = live_allocation(stream, store, merge_every=2)
+            assert {r.ClientGroup: (r.secured_eur, r.allocated) for r in found.collect()} == known
+        written = store.read("stream", "group_allocation").where(F.col("batch") == batch)
+        assert {r.ClientGroup for r in written.collect()} == set(changed)
+
+
 def test_streams_equal_batch(spark, small):
     batch = silver.enriched(read_inputs(spark, small), keyed=False)
     assert_same_rows(_rows(jobs.silver_stream_enrich(spark, small)), _rows(batch), "stream enrich")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery import jobs
-from refinery.operators import quality, reports
+from refinery.operators import quality
 from refinery.plans import bronze, incremental, silver
 from refinery.sources.feeds import input_specs, read_inputs
 from refinery.sources.storage import TableStore, unique_root
@@ -56,11 +56,6 @@ def test_quarantine_names_every_failing_column(feed):
     assert _sorted(found) == [("s", "2", ["ClientNumber"]), ("s", "3", ["ClientAmount", "ClientSince", "SnapshotDate"]), ("s", "4", ["ClientSince"])]
 
 
-def test_preview_returns_rows_of_the_table(spark):
-    assert reports.preview(spark.range(100)).count() == 20
-    assert _sorted(reports.preview(spark.range(2))) == [(0,), (1,)]
-
-
 def test_unconverted_rows_of_a_stream(spark, folders):
     found = jobs.stream_unconverted_rows(spark, folders["odd"])
     totals = found.groupBy("OriginalCurrency", "SnapshotDate").agg(F.count("*").alias("rows"), F.sum("OriginalAmount").alias("total"))
