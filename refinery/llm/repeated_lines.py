@@ -13,6 +13,7 @@ looked up whatever stands around it, so their number grows only with the line.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from refinery.llm.words import Words, mix, text_slices
 
 #: Lines whose texts are looked up by sending their hashes to every task, 8 bytes each.
 SENT_LINES = 1_000_000
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 _LAST = 2**63 - 1
 #: A line may differ in one word of so many, rounded: in one from half as many words on.
 WORDS_AN_EDIT = 20
@@ -65,7 +66,7 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return _within(*(np.frombuffer(s.encode("utf-32-le"), np.uint32) for s in (a, b)), edits)
 
 
-def word_edits(words: int) -> int:
+def word_edits(words: int | np.ndarray) -> int | np.ndarray:
     """How many words may be changed, added or missing in a line, by the words of the longer one."""
     return (words + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
 
@@ -244,82 +245,84 @@ def _new_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[
             yield lines, names, places
 
 
+_SKETCHES = [f"sketch_{i}" for i in range(4)]
 #: What is known of a line: its size is in words, or in characters and then negative.
-_LINE = ["line", "sketch", "sketch_2", "size"]
+_LINE = ["line", *_SKETCHES, "size"]
 _KEYED = ", ".join(f"{c} long" for c in ["key", *_LINE, "place"])
 
 
-def _keyed_batch(keys: np.ndarray, of_line: np.ndarray, places: list[int], *line: np.ndarray) -> pa.RecordBatch:
-    columns = [keys, *(c[of_line] for c in line), np.array(places, np.int64)[of_line]]
+def _keyed_batch(keys: np.ndarray, of_line: np.ndarray, names: list[int], sketches: list[np.ndarray], sizes: np.ndarray, places: list[int]) -> pa.RecordBatch:
+    of_lines = [np.array(names, np.uint64), *sketches, sizes, np.array(places, np.int64)]
+    columns = [keys, *(c[of_line] for c in of_lines)]
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=["key", *_LINE, "place"])
 
 
-def _word_keys(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Keys of all lines that may differ in words."""
+def _segment_keys(lines: list[str], which: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and hashes of their own segments, and of the substrings where another line's segment can stand."""
+    found, of_line, digest = [], [], xxhash.xxh64_intdigest
+    for i in which.tolist():
+        line = lines[i]
+        cuts = {(len(line), j, a, b) for j, (a, b) in enumerate(segments(len(line), edits))} | set(probes(len(line), edits))
+        found += [digest(line[a:b].encode(), n * (edits + 1) + j) for n, j, a, b in cuts]
+        of_line += [i] * len(cuts)
+    return np.array(of_line, np.int64), np.array(found, np.uint64)
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines, names, places in _new_lines(batches, least_chars):
-            words = LineWords(pa.array(lines, pa.string()))
-            of_line, found = words.keys()
-            yield _keyed_batch(found, of_line, places, np.array(names, np.uint64), words.odd(0), words.odd(6), words.size)
 
-    return docs.select("text", "place").mapInArrow(keys, _KEYED)
+def _by_words_alone(size: np.ndarray, edits: int) -> np.ndarray:
+    """Whether the keys of words also find all lines within ``edits`` characters, by the number of words.
 
+    An edit changes one word, or parts one in two or joins two. That is at most two edits of words. A single one
+    changes one word of the shorter line, so that one of its halves stays.
+    """
+    return (word_edits(size) >= 2 * edits) | ((edits == 1) & (size >= WORDS_AN_EDIT // 2))
 
-def _segment_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
-    """Keys of each line by characters: its own segments, and the substrings where another's segment can stand.
 
-    With ``words``, lines are left out that may differ in two words for each edit: no edit changes more.
-    """
+def _keys(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
+    """All lines with the keys by which near ones find each other, by characters and, with ``words``, by words."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh64_intdigest
         for lines, names, places in _new_lines(batches, least_chars):
-            found, of_line = [], []
-            for i, line in enumerate(lines):
-                if words and word_edits(len(line.split())) >= 2 * edits:
-                    continue
-                cuts = {(len(line), j, a, b) for j, (a, b) in enumerate(segments(len(line), edits))} | set(probes(len(line), edits))
-                found += [digest(line[a:b].encode(), n * (edits + 1) + j) for n, j, a, b in cuts]
-                of_line += [i] * len(cuts)
-            sketches = np.array([_letters(line) for line in lines], np.uint64)
-            sizes = -np.fromiter(map(len, lines), np.int64, len(lines))
-            yield _keyed_batch(np.array(found, np.uint64), np.array(of_line, np.int64), places, np.array(names, np.uint64), sketches, sketches, sizes)
+            by_characters = np.arange(len(lines))
+            if words:
+                of = LineWords(pa.array(lines, pa.string()))
+                of_line, found = of.keys()
+                yield _keyed_batch(found, of_line, names, [of.odd(6 * i) for i in range(len(_SKETCHES))], of.size, places)
+                by_characters = np.flatnonzero(~_by_words_alone(of.size, edits))
+            letters, sizes = np.zeros(len(lines), np.uint64), -np.fromiter(map(len, lines), np.int64, len(lines))
+            letters[by_characters] = [_letters(lines[i]) for i in by_characters.tolist()]
+            of_line, found = _segment_keys(lines, by_characters, edits)
+            yield _keyed_batch(found, of_line, names, [letters] * len(_SKETCHES), sizes, places)
 
     return docs.select("text", "place").mapInArrow(keys, _KEYED)
 
 
 def _shared_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) -> DataFrame:
-    """Lines with each key that another line has too, and the first of its lines in the columns ``first_...``.
+    """Lines with each key that another line has too.
 
     Near lines share a key and have alike sketches and sizes, see :func:`_alike`. Few keys are shared, so most rows
     end here, after one shuffle.
     """
-    keyed = _segment_keys(docs, least_chars, edits, words)
-    if words:
-        keyed = keyed.union(_word_keys(docs, least_chars))
-    keyed = keyed.repartition("key")
-    first = [F.min_by(c, "place").alias(f"first_{c}") for c in _LINE]
-    groups = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("place").alias("first_place"), *first)
-    shared = keyed.join(groups.where("low <> high").drop("low", "high"), "key")
+    keyed = _keys(docs, least_chars, edits, words).repartition("key")
+    several = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
     # Each line once, at its own first place.
-    return shared.groupBy(*[c for c in shared.columns if c != "place"]).agg(F.min("place").alias("place")).checkpoint()
+    return keyed.join(several.select("key"), "key").groupBy("key", *_LINE).agg(F.min("place").alias("place")).checkpoint()
 
 
 def _pairs(shared: DataFrame, others: DataFrame, condition: str, edits: int) -> DataFrame:
     """Each line with those that share a key and may be near, where the condition on both holds."""
     renamed = others.select("key", *[F.col(c).alias(f"other_{c}") for c in [*_LINE, "place"]])
-    return shared.join(renamed, "key").where(condition).where(_alike("other", edits)).select("line", F.col("other_line").alias("other"))
+    return shared.join(renamed, "key").where(condition).where(_alike(edits)).select("line", F.col("other_line").alias("other"))
 
 
-def _alike(other: str, edits: int) -> Column:
+def _alike(edits: int) -> Column:
     """Whether no more words or characters differ, by sketches and sizes, than near lines may have."""
-    sizes = F.col("size"), F.col(f"{other}_size")
+    sizes = F.col("size"), F.col("other_size")
     allowed = F.when(sizes[0] < 0, edits).otherwise(F.greatest(F.lit(1), F.floor((F.greatest(*sizes) + WORDS_AN_EDIT // 2) / WORDS_AN_EDIT)))
     longer = F.abs(sizes[0] - sizes[1])
     # A change flips two bits at most, something added or missing one, and there are ``longer`` of those at least.
-    apart = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}_{c}"))) <= 2 * allowed - longer for c in ("sketch", "sketch_2")]
-    return (longer <= allowed) & apart[0] & apart[1]
+    # A space more or less makes two words of one, which flips three.
+    flips = F.greatest(2 * allowed - longer, F.when((sizes[0] > 0) & (longer == 1), 3))
+    return reduce(Column.__and__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) <= flips for c in _SKETCHES], longer <= allowed)
 
 
 def _near(docs: DataFrame, pairs: DataFrame, edits: int, words: bool) -> DataFrame:
@@ -359,10 +362,11 @@ def later_near_lines(docs: DataFrame, least_chars: int, edits: int) -> DataFrame
     nearly all of them, at one pair for each. Only lines that are left are compared with all earlier ones.
     """
     shared = _shared_keys(docs, least_chars, edits, words=True)
-    of_first = shared.where("first_place < place and first_line <> line").where(_alike("first", edits)).select("line", F.col("first_line").alias("other"))
-    settled = _near(docs, of_first, edits, words=True).select("line").distinct()
+    first = shared.groupBy("key").agg(F.min("place").alias("place"), *[F.min_by(c, "place").alias(c) for c in _LINE])
+    earlier = "other_place < place and other_line <> line"
+    settled = _near(docs, _pairs(shared, first, earlier, edits), edits, words=True).select("line").distinct()
     left = shared.join(settled, "line", "left_anti")
-    rest = _near(docs, _pairs(left, shared, "other_place < place and other_line <> line", edits), edits, words=True)
+    rest = _near(docs, _pairs(left, shared, earlier, edits), edits, words=True)
     return settled.union(rest.select("line").distinct())
 
 

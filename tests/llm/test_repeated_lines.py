@@ -51,6 +51,11 @@ def test_changed_words_in_long_lines(spark):
     for n in [9, 10, 11, 28, 29, 30, 31, 49, 50, 70, 110, 205] * 3:
         line = draw.choices(words, k=n)
         lines.add(" ".join(line))
+        # A space more, less or overwritten, and a letter less.
+        at = draw.randrange(n - 1)
+        for cut in (" ".join(line[:at]), " ".join(line[: at + 1])):
+            rest = " ".join(line)[len(cut) :]
+            lines |= {(cut + rest[1:]).strip(), (cut + "x" + rest[1:]).strip(), (cut + rest[:2] + " " + rest[2:]).strip()}
         for _ in range(4):
             other = list(line)
             # Evenly spread, edits leave the shortest runs unchanged.
