@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.words import Words, mix, text_slices
@@ -245,7 +245,7 @@ def _new_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[
             yield lines, names, places
 
 
-_SKETCHES = [f"sketch_{i}" for i in range(4)]
+_SKETCHES = [f"sketch_{i}" for i in range(3)]
 #: What is known of a line: its size is in words, or in characters and then negative.
 _LINE = ["line", *_SKETCHES, "size"]
 _KEYED = ", ".join(f"{c} long" for c in ["key", *_LINE, "place"])
@@ -300,12 +300,12 @@ def _shared_keys(docs: DataFrame, least_chars: int, edits: int, words: bool) ->
     """Lines with each key that another line has too.
 
     Near lines share a key and have alike sketches and sizes, see :func:`_alike`. Few keys are shared, so most rows
-    end here, after one shuffle.
+    end here, after one shuffle and sort. A window keeps no more than a few thousand rows of a key in memory.
     """
-    keyed = _keys(docs, least_chars, edits, words).repartition("key")
-    several = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
+    of_key = Window.partitionBy("key")
+    keyed = _keys(docs, least_chars, edits, words).withColumns({"low": F.min("line").over(of_key), "high": F.max("line").over(of_key)})
     # Each line once, at its own first place.
-    return keyed.join(several.select("key"), "key").groupBy("key", *_LINE).agg(F.min("place").alias("place")).checkpoint()
+    return keyed.where("low <> high").groupBy("key", *_LINE).agg(F.min("place").alias("place")).checkpoint()
 
 
 def _pairs(shared: DataFrame, others: DataFrame, condition: str, edits: int) -> DataFrame:
