@@ -28,6 +28,8 @@ from refinery.llm.words import Words, mix, text_slices
 #: Lines whose texts are looked up by sending their hashes to every task, 8 bytes each.
 SENT_LINES = 1_000_000
 _REMEMBERED = 300_000
+#: Text that a task works on at once; what is kept of its words takes many times as much memory.
+_SLICE_BYTES = 1 << 20
 _LAST = 2**63 - 1
 #: A line may differ in one word of so many, rounded: in one from half as many words on.
 WORDS_AN_EDIT = 20
@@ -229,20 +231,18 @@ def _unchanged_run(edits: int) -> int:
 def _new_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[tuple[list[str], list[int], list[int]]]:
     """Lines that a task hasn't just seen at the same or an earlier place, with their hashes and places."""
     seen: dict[int, int] = {}
-    for batch in batches:
-        for begin in range(0, len(batch), 500):
-            lines, names, places = [], [], []
-            part = batch.slice(begin, 500)
-            for text, place in zip(part.column("text").to_pylist(), part.column("place").to_pylist(), strict=True):
-                for line in (text or "").split("\n"):
-                    if len(line) >= least_chars and seen.get(name := xxhash.xxh64_intdigest(line.encode(), 42), _LAST + 1) > place:
-                        if len(seen) >= _REMEMBERED:
-                            seen.clear()
-                        seen[name] = place
-                        lines.append(line)
-                        names.append(name)
-                        places.append(place)
-            yield lines, names, places
+    for part in text_slices(batches, most=_SLICE_BYTES):
+        lines, names, places = [], [], []
+        for text, place in zip(part.column("text").to_pylist(), part.column("place").to_pylist(), strict=True):
+            for line in (text or "").split("\n"):
+                if len(line) >= least_chars and seen.get(name := xxhash.xxh64_intdigest(line.encode(), 42), _LAST + 1) > place:
+                    if len(seen) >= _REMEMBERED:
+                        seen.clear()
+                    seen[name] = place
+                    lines.append(line)
+                    names.append(name)
+                    places.append(place)
+        yield lines, names, places
 
 
 _SKETCHES = [f"sketch_{i}" for i in range(3)]
@@ -334,7 +334,7 @@ def _near(docs: DataFrame, pairs: DataFrame, edits: int, words: bool) -> DataFra
     texts = lines.join(F.broadcast(wanted) if few else wanted, "hash").groupBy("hash").agg(F.min("line_text").alias("line_text"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "x"):
+        for batch in text_slices(batches, "x", _SLICE_BYTES):
             near = near_in_words(batch.column("x"), batch.column("y")) if words else np.zeros(len(batch), bool)
             sizes = [pc.utf8_length(batch.column(c)).to_numpy() for c in "xy"]
             for i in np.flatnonzero(~near & (np.abs(sizes[0] - sizes[1]) <= edits)).tolist():
