@@ -19,8 +19,8 @@ def master_records(conformed: DataFrame) -> DataFrame:
     """One record per client number: the last known value of each attribute, and which of them are contested.
 
     NULL and '' are unknown. The rows of the latest snapshot where an attribute is known decide it: their most frequent
-    value wins, then the smallest. It is contested if they hold several. Values are counted before they are
-    shuffled, so a client with many rows costs as much as one with few.
+    value wins, then the smallest. It is contested if they hold several. Rows are shuffled once, by client and
+    day, before they are split into one row per attribute: all that is counted lies within a day.
     """
     days = F.unix_date("SnapshotDate")
 
@@ -30,7 +30,8 @@ def master_records(conformed: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("name"), text.alias("text"), number.alias("number"))
 
     values = [value(name, kind) for name, kind in ({"SourceSystem": "string"} | ATTRIBUTES).items()]
-    rows = conformed.where("ClientNumber is not null").select("ClientNumber", days.alias("day"), F.inline(F.array(*values)))
+    given = conformed.where("ClientNumber is not null").select("ClientNumber", days.alias("day"), "SourceSystem", *ATTRIBUTES)
+    rows = given.repartition("ClientNumber", "day").select("ClientNumber", "day", F.inline(F.array(*values)))
     rows = rows.where("name = 'SourceSystem' or text != '' or number is not null")
     counts = rows.groupBy("ClientNumber", "name", "day", "text", "number").agg(F.count("*").alias("n"))
     best = F.min(F.struct((-F.col("n")).alias("n"), "text", "number")).alias("best")
