@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -84,6 +85,8 @@ def test_round_half_away_on_exact_binary_value(spark):
     values += [rng.uniform(-1e6, 1e6) for _ in range(2000)]
     values += [round(rng.uniform(0, 1e5), 3) for _ in range(2000)]
     values += [rng.uniform(0, 1e3) * rng.choice([0.9312, 0.0879, 1.0125, 0.00624222]) for _ in range(2000)]
+    values += [math.ldexp(rng.uniform(1, 2), e) for e in range(-40, 56) for _ in range(20)]
+    values += [math.nextafter(h, to) for _ in range(500) for h in [(rng.randrange(2 ** rng.randrange(1, 50)) + 0.5) / 100] for to in (0, h, math.inf)]
     rows = _one_col(spark, values, "double").select("v", round_half_away("v").alias("r")).collect()
     for v, r in rows:
         want = _exact(v) if abs(v) < 2.0**52 else v
@@ -92,6 +95,12 @@ def test_round_half_away_on_exact_binary_value(spark):
     assert nulls[0]["r"] is None and math.isnan(nulls[1]["r"])
 
 
+def test_rounding_runs_as_compiled_code(spark, capsys):
+    spark.range(1).select(round_half_away(F.col("id") / 7)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000, "the JVM only interprets longer methods"
+
+
 def test_casts_never_throw_under_ansi(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     junk = ["x", "1e999", "9" * 60, "-", "#N/A", "2025-99-99"]
