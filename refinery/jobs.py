@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators import audits, clients, estimates, quality, reports
+from refinery.operators.allocate import capped_allocation as capped_allocation_op
 from refinery.operators.allocate import client_shares, client_sums
 from refinery.operators.allocate import running_total as running_total_op
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, typed_casts
@@ -37,8 +38,8 @@ def _feeds(spark, folder):
     return {"source1": i.feed_a, "source2": i.feed_b}
 
 
-def _staged_silver(spark, folder) -> DataFrame:
-    return silver.staged_silver(warehouse(spark, folder), read_inputs(spark, folder))
+def _staged_amounts(spark, folder) -> DataFrame:
+    return silver.stage_amounts(warehouse(spark, folder), read_inputs(spark, folder))
 
 
 def _enriched(spark, folder) -> DataFrame:
@@ -172,21 +173,17 @@ def flagged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
-    store = warehouse(spark, folder)
-    staged = silver.stage_enriched(store, read_inputs(spark, folder))
-    out = running_total_op(staged)
+    out = running_total_op(_staged_amounts(spark, folder))
     return out.select("ClientGroup", "ClientSecuredIND", "ClientNumber", "AmountEUR", "running_total", "headroom")
 
 
 def previous_headroom(spark: SparkSession, folder: str) -> DataFrame:
-    store = warehouse(spark, folder)
-    staged = silver.stage_enriched(store, read_inputs(spark, folder))
-    out = running_total_op(staged)
+    out = running_total_op(_staged_amounts(spark, folder))
     return out.select("ClientGroup", "ClientSecuredIND", "ClientNumber", "AmountEUR", "headroom", "previous_headroom")
 
 
 def capped_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged_silver(spark, folder).select("ClientGroup", "ClientSecuredIND", "ClientNumber", "AmountEUR", "SecuredAmount")
+    return capped_allocation_op(_staged_amounts(spark, folder)).select("ClientGroup", "ClientSecuredIND", "ClientNumber", "AmountEUR", "SecuredAmount")
 
 
 # ---- reports on the silver table ----------------------------------------------------------
@@ -241,7 +238,7 @@ def secured_by_client(spark: SparkSession, folder: str) -> DataFrame:
 def allocation_check(spark: SparkSession, folder: str) -> DataFrame:
     """The cap law per group; fails when a group without negative amounts breaks it."""
     store = warehouse(spark, folder)
-    checked = reports.allocation_check(_staged_silver(spark, folder))
+    checked = reports.allocation_check(capped_allocation_op(_staged_amounts(spark, folder)))
     version = store.write(checked, "audit", "allocation_check")
     result = store.read("audit", "allocation_check", version)
     broken = result.where(F.col("holds") == F.lit(False)).limit(5).collect()

@@ -57,14 +57,16 @@ def enriched(inputs: Inputs, keyed: bool = True) -> DataFrame:
 
     The row key hashes the raw row's key with the matched rate row, which is what tells
     fan-out rows of one feed row apart among rows flagged true. A 64-bit key keeps the
-    per-tie minimum a hash aggregate with map-side combine.
+    per-tie minimum a hash aggregate with map-side combine. It is made before flags are joined, so
+    that the longer keys that it stands for aren't shuffled.
     """
     rows, history = converted(inputs, keyed), inputs.flag_history
+    if keyed:
+        rows = rows.withColumn("_rowkey", F.xxhash64(F.col("_rk"), F.coalesce(F.col("_rate_id"), F.lit("")))).drop("_rk", "_rate_id")
     s = size_band(flag_lookup(rows, inputs.flags) if history is None else flag_at_snapshot(rows, history))
     cols = [F.col(x) for x in ENRICHED_COLUMNS]
     if keyed:
-        cols.append(F.xxhash64(F.col("_rk"), F.coalesce(F.col("_rate_id"), F.lit(""))).alias("_rowkey"))
-        cols.append(F.col("_src"))
+        cols += [F.col("_rowkey"), F.col("_src")]
     return s.select(*cols)
 
 
@@ -119,6 +121,12 @@ def stage_enriched(store: TableStore, inputs: Inputs) -> DataFrame:
     return store.read(STAGING_LAYER, "silver_enriched", version)
 
 
+def stage_amounts(store: TableStore, inputs: Inputs) -> DataFrame:
+    """The keyed enriched rows, stored with only the columns that running totals and allocations are made from."""
+    rows = enriched(inputs).select("ClientGroup", "ClientSecuredIND", "ClientNumber", "AmountEUR", "_rowkey")
+    return store.read(STAGING_LAYER, "silver_amounts", store.write(rows, STAGING_LAYER, "silver_amounts"))
+
+
 def staged_silver(store: TableStore, inputs: Inputs) -> DataFrame:
     """The silver table over staged enriched rows (lazy after the staging write)."""
     return allocate(stage_enriched(store, inputs))

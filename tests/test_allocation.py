@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.operators.allocate import capped_allocation, running_total, tie_prefix
+from refinery.plans import silver
+from refinery.sources.feeds import read_inputs
+from refinery.sources.storage import TableStore, unique_root
 
 CAP = 500000.0
 SCHEMA = "ClientGroup string, ClientSecuredIND boolean, ClientNumber int, AmountEUR double, _rowkey bigint"
@@ -152,3 +155,9 @@ def test_tie_prefix_blocks_are_bounded(spark):
     got = {r["n"]: (r["_before"], r["_total"]) for r in tie_prefix(df, ["g"], "n", "v", block_bits=3).collect()}
     for i in range(200):
         assert got[i * 3 - 50] == ((float(i) if i else None), float(i + 1))
+
+
+def test_amounts_are_staged_without_other_columns(spark, folders):
+    store = TableStore(spark, unique_root(spark, "amounts"))
+    staged = silver.stage_amounts(store, read_inputs(spark, folders["sf0.001"]))
+    assert staged.columns == ["ClientGroup", "ClientSecuredIND", "ClientNumber", "AmountEUR", "_rowkey"]
