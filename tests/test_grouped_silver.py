@@ -47,6 +47,7 @@ def test_only_rows_that_can_move_a_share_rewrite_their_group(spark, lookups):
 
     assert shares(incremental.read_silver(store, third)) == shares(silver.silver(inputs(old + beyond + before)))
     assert incremental.read_silver(store, first).count() == len(old)
+    assert not store.exists("staging", "silver_allocated"), "allocated rows are written once"
 
 
 def test_a_snapshot_delivered_again_replaces_the_old_one(spark, folders):
