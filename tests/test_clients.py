@@ -64,3 +64,8 @@ def test_silver_with_dated_flags_keeps_every_converted_row(spark, folders):
     held = {(r.ClientNumber, r.SnapshotDate): r.ClientSecuredIND for r in rows.select("ClientNumber", "SnapshotDate", "ClientSecuredIND").distinct().collect()}
     assert {(c, d): f for c, d, f in flags if c is not None}.items() <= held.items()
     assert rows.where("SecuredAmount > 0 and not coalesce(ClientSecuredIND, false)").isEmpty()
+
+
+def test_master_records_shuffle_rows_and_then_clients_only(spark, folders):
+    plan = clients.master_records(silver.conformed_union(read_inputs(spark, folders["sf0.001"])))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
