@@ -134,12 +134,24 @@ def client_shares(sums: DataFrame, cap: float = CAP) -> DataFrame:
     return ties.select(*columns, F.col("_tie_sum").alias("secured_eur"), given.alias("secured_amount"))
 
 
-def _attach_ties(df: DataFrame, ties: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach_ties(df: DataFrame, ties: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join to each row the columns of its tie whose names start with ``_``; NULL keys are values."""
     t = ties.select(*[F.col(k).alias(f"_t_{k}") for k in keys], *[c for c in ties.columns if c.startswith("_") and c not in keys])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys])
     return df.join(t, cond, "left").drop(*[f"_t_{k}" for k in keys])
 
 
+def row_share(amount: str, rank_key: str, cap: float = CAP) -> Column:
+    """What :func:`capped_allocation` gives a row flagged true, from the running sums of its tie."""
+    return (
+        F.when(F.col("_total").isNull(), F.lit(0.0))
+        .when(F.col("_total") <= F.lit(cap), F.col(amount))
+        .when(F.col(rank_key) == F.col("_first_rk"), F.greatest(F.lit(cap) - F.coalesce(F.col("_before"), F.lit(0.0)), F.lit(0.0)))
+        .otherwise(F.lit(0.0))
+        .cast("double")
+    )
+
+
 def running_total(
     df: DataFrame,
     group: str = "ClientGroup",
@@ -158,7 +170,7 @@ def running_total(
     tie's own headroom.
     """
     ties = tie_prefix(df, [group, flag], order, amount, rank_key=rank_key)
-    j = _attach_ties(df, ties, [group, flag, order])
+    j = attach_ties(df, ties, [group, flag, order])
     is_true = F.col(flag) == F.lit(True)
     headroom = F.when(is_true, F.lit(cap) - F.col("_total"))
     out = j.withColumn("running_total", F.col("_total")).withColumn("headroom", headroom)
@@ -195,14 +207,7 @@ def capped_allocation(
     eligible = df.where(is_true)
     others = df.where(~is_true | F.col(flag).isNull())
     ties = tie_prefix(eligible if among is None else among.where(is_true), [group], order, amount, rank_key=rank_key)
-    j = _attach_ties(eligible, ties, [group, order])
-    share = (
-        F.when(F.col("_total").isNull(), F.lit(0.0))
-        .when(F.col("_total") <= F.lit(cap), F.col(amount))
-        .when(F.col(rank_key) == F.col("_first_rk"), F.greatest(F.lit(cap) - F.coalesce(F.col("_before"), F.lit(0.0)), F.lit(0.0)))
-        .otherwise(F.lit(0.0))
-        .cast("double")
-    )
-    allocated = j.select(*cols, share.alias(out))
+    j = attach_ties(eligible, ties, [group, order])
+    allocated = j.select(*cols, row_share(amount, rank_key, cap).alias(out))
     rest = others.select(*cols, F.lit(0.0).alias(out))
     return allocated.unionByName(rest)

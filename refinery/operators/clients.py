@@ -68,13 +68,18 @@ def flag_entries(history: DataFrame) -> DataFrame:
     return per.select("ClientNumber", "ValidFrom", decode_flag("newest.ClientSecuredInd").alias("flag"), "newest.change_id", "first_id")
 
 
+def flag_periods(history: DataFrame) -> DataFrame:
+    """The periods in which each client's flag stayed the same entry, from ``_from`` until before ``_to``."""
+    w = Window.partitionBy("ClientNumber").orderBy("ValidFrom")
+    return flag_entries(history).select(F.col("ClientNumber").alias("_client"), F.col("ValidFrom").alias("_from"), F.lead("ValidFrom").over(w).alias("_to"), F.col("flag").alias("ClientSecuredIND"))
+
+
 def flag_at_snapshot(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Attach ``ClientSecuredIND``, the flag that held for the row's client on its snapshot date; NULL if none did.
 
     The periods of a client don't overlap, so no row is repeated.
     """
-    w = Window.partitionBy("ClientNumber").orderBy("ValidFrom")
-    periods = flag_entries(history).select(F.col("ClientNumber").alias("_client"), F.col("ValidFrom").alias("_from"), F.lead("ValidFrom").over(w).alias("_to"), F.col("flag").alias("ClientSecuredIND"))
+    periods = flag_periods(history)
     date = F.col("SnapshotDate")
     held = (F.col("ClientNumber").cast("long") == F.col("_client")) & (date >= F.col("_from")) & (F.col("_to").isNull() | (date < F.col("_to")))
     return rows.join(periods, held, "left").drop("_client", "_from", "_to")

@@ -2,8 +2,9 @@
 flag and size band, then share the group cap.
 
 Everything up to the allocation is one lazy chain of projections, a broadcast rate join
-and a flag join. :func:`publish_silver` materialises that chain once as a staging table, runs
-the allocation over the staged rows, commits the silver table and exports it as CSV.
+and a flag join. For stored tables, :func:`staged_silver` first sums amounts per client of a group, stores those
+sums with the client's flags and its share of the cap, and then joins them to the rows: whole rows are
+shuffled once, and written only as silver. :func:`publish_silver` commits that table and exports it as CSV.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.operators.allocate import capped_allocation
-from refinery.operators.clients import flag_at_snapshot
+from refinery.operators.allocate import attach_ties, capped_allocation, row_share, running_ties, tie_sums
+from refinery.operators.clients import flag_at_snapshot, flag_periods
 from refinery.operators.conform import CONFORMED_COLUMNS, FEED_A_FIELDS, FEED_B_FIELDS, Field, conform, union_feeds
-from refinery.operators.enrich import currency_convert, dated_rate_join, flag_lookup, size_band
+from refinery.operators.enrich import convert_amount, currency_convert, dated_rate_join, decode_flag, distinct_flags, flag_lookup, size_band
 from refinery.plans.bronze import BRONZE_LAYER, BRONZE_TABLES, load_bronze, read_bronze
 from refinery.sources.feeds import Inputs, with_row_key
 from refinery.sources.storage import TableStore, export_csv
@@ -52,6 +53,11 @@ def converted(inputs: Inputs, keyed: bool = False) -> DataFrame:
     return currency_convert(conformed_union(inputs, keyed), inputs.rates, keep_rate_id=keyed)
 
 
+def _hash_keys(rows: DataFrame) -> DataFrame:
+    """Replace the keys of the raw row and of its rate row by their hash ``_rowkey``."""
+    return rows.withColumn("_rowkey", F.xxhash64(F.col("_rk"), F.coalesce(F.col("_rate_id"), F.lit("")))).drop("_rk", "_rate_id")
+
+
 def enriched(inputs: Inputs, keyed: bool = True) -> DataFrame:
     """The 14 silver columns before allocation; with ``keyed`` also ``_rowkey``, unique per row.
 
@@ -62,7 +68,7 @@ def enriched(inputs: Inputs, keyed: bool = True) -> DataFrame:
     """
     rows, history = converted(inputs, keyed), inputs.flag_history
     if keyed:
-        rows = rows.withColumn("_rowkey", F.xxhash64(F.col("_rk"), F.coalesce(F.col("_rate_id"), F.lit("")))).drop("_rk", "_rate_id")
+        rows = _hash_keys(rows)
     s = size_band(flag_lookup(rows, inputs.flags) if history is None else flag_at_snapshot(rows, history))
     cols = [F.col(x) for x in ENRICHED_COLUMNS]
     if keyed:
@@ -127,9 +133,57 @@ def stage_amounts(store: TableStore, inputs: Inputs) -> DataFrame:
     return store.read(STAGING_LAYER, "silver_amounts", store.write(rows, STAGING_LAYER, "silver_amounts"))
 
 
-def staged_silver(store: TableStore, inputs: Inputs) -> DataFrame:
-    """The silver table over staged enriched rows (lazy after the staging write)."""
-    return allocate(stage_enriched(store, inputs))
+def _flags_by_client(inputs: Inputs) -> DataFrame:
+    """Per client number ``_flags``: its secured flags with the days ``since`` and ``until`` between which each holds.
+
+    Flags without a history have no days and always hold.
+    """
+    always = F.lit(None).cast("date")
+    if inputs.flag_history is None:
+        flags = distinct_flags(inputs.flags).where("ClientNumber is not null")
+        entries = flags.select(F.col("ClientNumber").cast("long").alias("_client"), decode_flag("ClientSecuredInd").alias("flag"), always.alias("since"), always.alias("until"))
+    else:
+        entries = flag_periods(inputs.flag_history).select("_client", F.col("ClientSecuredIND").alias("flag"), F.col("_from").alias("since"), F.col("_to").alias("until"))
+    return entries.groupBy("_client").agg(F.collect_list(F.struct("flag", "since", "until")).alias("_flags"))
+
+
+def _held(entry: Column) -> Column:
+    """Whether a flag of :func:`_flags_by_client` holds on the row's snapshot date."""
+    date = F.col("SnapshotDate")
+    return F.coalesce(date >= entry.since, entry.since.isNull()) & F.coalesce(date < entry.until, entry.until.isNull())
+
+
+def _client_ties(store: TableStore, inputs: Inputs) -> DataFrame:
+    """For each client group and client number of the feeds, the client's flags and the running sums of secured amounts.
+
+    The sums are stored before they are added up, as they are read several times.
+    """
+    keys, parts = ["ClientGroup", "ClientNumber"], ["_tie_sum", "_tie_huge", "_tie_cnt"]
+    dated = [] if inputs.flag_history is None else ["SnapshotDate"]
+    amounts = _hash_keys(converted(inputs, keyed=True))
+    sums = tie_sums(amounts, ["ClientGroup", *dated], "ClientNumber", "AmountEUR", [F.min("_rowkey").alias("_first_rk")])
+    flagged = sums.join(_flags_by_client(inputs), F.col("ClientNumber").cast("long") == F.col("_client"), "left")
+    secured = F.coalesce(F.exists("_flags", lambda f: (_held(f) if dated else F.lit(True)) & F.coalesce(f.flag, F.lit(False))), F.lit(False))
+    ties = flagged.select(*keys, "_flags", *[F.when(secured, F.col(c)).alias(c) for c in (*parts, "_first_rk")])
+    if dated:
+        added = [F.sum(c).cast(ties.schema[c].dataType).alias(c) for c in parts]
+        ties = ties.groupBy(*keys).agg(F.first("_flags").alias("_flags"), *added, F.min("_first_rk").alias("_first_rk"))
+    ties = store.read(STAGING_LAYER, "client_ties", store.write(ties, STAGING_LAYER, "client_ties"))
+    running = running_ties(ties.where("_first_rk is not null").drop("_flags"), keys[:1], keys[1])
+    return attach_ties(ties.select(*keys, "_flags"), running.drop("_tie_sum", "_tie_cnt"), keys)
+
+
+def staged_silver(store: TableStore, inputs: Inputs, keep: Sequence[str] = ()) -> DataFrame:
+    """The silver table, lazy once the sums of each client are stored; ``keep`` may name ``_rowkey`` and ``_src``.
+
+    Rows are shuffled with their rates, which compress better than the amounts in euros.
+    """
+    rows = _hash_keys(dated_rate_join(conformed_union(inputs, keyed=True), inputs.rates, keep_rate_id=True))
+    priced = attach_ties(rows, _client_ties(store, inputs), ["ClientGroup", "ClientNumber"]).withColumn("AmountEUR", convert_amount())
+    held = F.col("_flags") if inputs.flag_history is None else F.filter("_flags", _held)
+    flagged = priced.select("*", F.explode_outer(held.flag).alias("ClientSecuredIND"))
+    share = F.when(F.col("ClientSecuredIND"), row_share("AmountEUR", "_rowkey")).otherwise(F.lit(0.0))
+    return size_band(flagged).withColumn("SecuredAmount", share).select(*SILVER_COLUMNS, *keep)
 
 
 @dataclass
@@ -145,12 +199,11 @@ class SilverRun:
 def publish_silver(store: TableStore, inputs: Inputs, export: bool = True) -> SilverRun:
     """Build and commit the silver table, export it as headed CSV and store the rows of each stage.
 
-    The enriched rows are written once to a staging table, which cuts the lineage before the
-    allocation reads them twice. The counts go to the table ``audit.silver_stage_counts``.
+    The counts go to the table ``audit.silver_stage_counts``. The allocation keeps every row, so the
+    last ones are counted in the stored table.
     """
-    staged = stage_enriched(store, inputs)
-    store.write(stage_counts(inputs, staged), AUDIT_LAYER, "silver_stage_counts")
-    version = store.write(allocate(staged), SILVER_LAYER, SILVER_TABLE)
+    version = store.write(staged_silver(store, inputs), SILVER_LAYER, SILVER_TABLE)
+    store.write(stage_counts(inputs, store.read(SILVER_LAYER, SILVER_TABLE, version)), AUDIT_LAYER, "silver_stage_counts")
     export_version = 0
     if export:
         export_version = export_csv(store, store.read(SILVER_LAYER, SILVER_TABLE, version), EXPORT_LAYER, "silver_final")

@@ -1,10 +1,12 @@
 """Changes to the stored silver table: what they give, and which files they leave alone."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from refinery.plans import incremental, silver
-from refinery.sources.feeds import FEED_A_SCHEMA, FEED_B_SCHEMA, FLAGS_SCHEMA, RATES_SCHEMA, Inputs, read_inputs
+from refinery.sources.feeds import FEED_A_SCHEMA, FEED_B_SCHEMA, FLAGS_SCHEMA, RATES_SCHEMA, Inputs, read_flag_history, read_inputs
 from refinery.sources.storage import TableStore, unique_root
 from tests.compare import assert_same_rows
 
@@ -50,6 +52,19 @@ def test_only_rows_that_can_move_a_share_rewrite_their_group(spark, lookups):
     assert not store.exists("staging", "silver_allocated"), "allocated rows are written once"
 
 
+@pytest.mark.parametrize("dated", [False, True])
+def test_stored_silver_needs_no_copy_of_the_enriched_rows(spark, folders, dated):
+    given = read_inputs(spark, folders["sf0.001"])
+    if dated:
+        given = replace(given, flag_history=read_flag_history(spark, folders["sf0.001"]))
+    store = TableStore(spark, unique_root(spark, "warehouse"))
+    stored = [silver.publish_silver(store, given, export=False).table()]
+    want = [tuple(r) for r in silver.silver(given).collect()]
+    for found in stored:
+        assert_same_rows([tuple(r) for r in found.collect()], want)
+    assert not store.exists("staging", "silver_enriched")
+
+
 def test_a_snapshot_delivered_again_replaces_the_old_one(spark, folders):
     given, root = read_inputs(spark, folders["odd"]), unique_root(spark, "again")
     store = TableStore(spark, f"{root}/warehouse")
