@@ -1,6 +1,7 @@
 """Changes to the stored silver table: what they give, and which files they leave alone."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,13 +59,23 @@ def test_stored_silver_needs_no_copy_of_the_enriched_rows(spark, folders, dated)
     if dated:
         given = replace(given, flag_history=read_flag_history(spark, folders["sf0.001"]))
     store = TableStore(spark, unique_root(spark, "warehouse"))
-    stored = [silver.publish_silver(store, given, export=False).table()]
+    stored = [silver.publish_silver(store, given, export=False).table(), incremental.read_silver(store, incremental.build_initial(store, given))]
     want = [tuple(r) for r in silver.silver(given).collect()]
     for found in stored:
         assert_same_rows([tuple(r) for r in found.collect()], want)
     assert not store.exists("staging", "silver_enriched")
 
 
+def test_rows_of_corrected_rates_are_picked_before_flags_are_joined(spark, folders):
+    given = read_inputs(spark, folders["sf0.001"])
+    keys = spark.createDataFrame([("USD", date(2025, 1, 31))], "Currency string, SnapshotDate date")
+    found = incremental.rows_of_rates(given, keys)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("= _flag_client") < plan.index("Join LeftSemi"), "the deeper join comes later in the text"
+    want = silver.enriched(given).where("OriginalCurrency = 'USD' and SnapshotDate = date'2025-01-31'")
+    assert found.count() == want.count() > 0 and found.exceptAll(want).isEmpty()
+
+
 def test_a_snapshot_delivered_again_replaces_the_old_one(spark, folders):
     given, root = read_inputs(spark, folders["odd"]), unique_root(spark, "again")
     store = TableStore(spark, f"{root}/warehouse")
