@@ -173,6 +173,17 @@ def orphan_flags(conformed: DataFrame, flags: DataFrame) -> DataFrame:
     return per.join(seen, "ClientNumber", "left_anti")
 
 
+def row_hash(columns: Sequence[str], seed: int = 42) -> Column:
+    """A 64-bit hash of a row. Hashing skips NULL, so where values are missing is hashed too."""
+    return F.xxhash64(F.lit(seed), *[F.col(c).isNull() for c in columns], *columns)
+
+
 def repeated_rows(df: DataFrame, min_copies: int = 2) -> DataFrame:
-    """Distinct rows (NULL equal to NULL) occurring at least ``min_copies`` times, with ``copies``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= min_copies)
+    """Distinct rows (NULL equal to NULL) occurring at least ``min_copies`` times, with ``copies``.
+
+    Most rows occur once, so hashes are counted first, and only rows whose hash occurs often enough are compared whole.
+    """
+    copies, hashed = F.count(F.lit(1)), df.withColumn("_hash", row_hash(df.columns))
+    often = hashed.groupBy("_hash").agg(copies.alias("_copies")).where(F.col("_copies") >= min_copies).select("_hash")
+    same = hashed.join(often, "_hash", "left_semi").groupBy(*df.columns)
+    return same.agg(copies.alias("copies")).where(F.col("copies") >= min_copies)

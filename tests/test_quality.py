@@ -46,6 +46,26 @@ def test_cast_failures(feed):
     ]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_rows_compare_only_rows_whose_hash_repeats(spark):
+    rows = [("a", None), (None, "a"), ("", None), (None, None), (None, None), ("a", "b"), ("a", "b"), ("a", "b"), ("ab", "")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    found = quality.repeated_rows(df)
+    assert _sorted(found) == [("a", "b", 3), (None, None, 2)]
+    assert _sorted(quality.repeated_rows(df, 3)) == [("a", "b", 3)]
+    assert "Join LeftSemi" in _plan(found)
+
+
+def test_row_hashes_differ_where_values_are_missing(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None)], "x string, y string")
+    for seed in (1, 2):
+        assert rows.select(quality.row_hash(["x", "y"], seed)).distinct().count() == 4
+    assert rows.where(quality.row_hash(["x", "y"], 1) == quality.row_hash(["x", "y"], 2)).count() == 0
+
+
 def test_column_profile(feed):
     found = _sorted(quality.column_profile({"s": feed.select("ClientNumber", "NumberOfEmployees")}))
     assert found == [("s", "ClientNumber", 4, 1, 0, 3, 1), ("s", "NumberOfEmployees", 4, 1, 1, 3, 2)]
