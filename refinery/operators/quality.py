@@ -93,17 +93,18 @@ def column_profile(feeds: dict[str, DataFrame]) -> DataFrame:
     out = None
     for src, feed in feeds.items():
         cols = feed.columns
-        long = feed.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])).alias("_p")
-        ).select("_p.column", "_p.value")
-        part = long.groupBy("column").agg(
-            F.count(F.lit(1)).alias("rows"),
-            _count_if(F.col("value").isNull()).alias("nulls"),
-            _count_if(F.col("value") == F.lit("")).alias("empties"),
-            F.countDistinct("value").alias("distinct_values"),
+        pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("value")) for i, c in enumerate(cols)]))
+        # Tasks hold each distinct text once, so only its count is kept with it; everything else follows from the text.
+        texts = feed.select(pairs.alias("_p")).groupBy("_p.place", "_p.value").agg(F.count(F.lit(1)).alias("n"))
+        rows_if = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+        part = texts.groupBy("place").agg(
+            F.sum("n").alias("rows"),
+            rows_if(F.col("value").isNull()).alias("nulls"),
+            rows_if(F.col("value") == F.lit("")).alias("empties"),
+            F.count("value").alias("distinct_values"),
             F.max(F.char_length("value")).cast("int").alias("max_length"),
         )
-        part = part.select(F.lit(src).alias("source"), "*")
+        part = part.select(F.lit(src).alias("source"), F.array(*[F.lit(c) for c in cols])[F.col("place")].alias("column"), *part.columns[1:])
         out = part if out is None else out.unionByName(part)
     return out
 

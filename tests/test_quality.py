@@ -50,6 +50,11 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_column_profile_keeps_only_a_count_with_each_text(feed):
+    plan = _plan(quality.column_profile({"s": feed}))
+    assert "count(distinct" not in plan and plan.count("max(char_length") == 1
+
+
 def test_repeated_rows_compare_only_rows_whose_hash_repeats(spark):
     rows = [("a", None), (None, "a"), ("", None), (None, None), (None, None), ("a", "b"), ("a", "b"), ("a", "b"), ("ab", "")]
     df = spark.createDataFrame(rows, "x string, y string")
