@@ -248,7 +248,8 @@ def allocation_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_exposure_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.snapshot_exposure_totals(_enriched(spark, folder))
+    i = read_inputs(spark, folder)
+    return reports.snapshot_exposure_totals(silver.converted(i), i.flags)
 
 
 def client_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery import CAP
+from refinery.operators.enrich import decode_flag, distinct_flags
 
 TOLERANCE = 0.01
 
@@ -114,12 +115,21 @@ def allocation_check(silver: DataFrame, cap: float = CAP, tolerance: float = TOL
     return g.withColumn("holds", holds)
 
 
-def snapshot_exposure_totals(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("SnapshotDate", "SourceSystem").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("ClientNumber").alias("clients"),
-        F.sum("AmountEUR").alias("eur_total"),
-        F.sum(F.when(_is_true("ClientSecuredIND"), F.col("AmountEUR"))).alias("secured_eur"),
+def snapshot_exposure_totals(converted: DataFrame, flags: DataFrame) -> DataFrame:
+    """Rows, clients and euros of each snapshot and source, all and secured, each row once for each distinct flag of its client.
+
+    Amounts are summed per client before flags are joined to them, so no row is shuffled and each client is counted once.
+    """
+    keys = ["SnapshotDate", "SourceSystem"]
+    sums = converted.groupBy(*keys, "ClientNumber").agg(F.count(F.lit(1)).alias("_rows"), F.sum("AmountEUR").alias("_eur"))
+    listed = distinct_flags(flags).where("ClientNumber is not null").withColumn("_on", decode_flag("ClientSecuredInd"))
+    listed = listed.groupBy(F.col("ClientNumber").alias("_client")).agg(F.count(F.lit(1)).alias("_codes"), _count_if(_is_true("_on")).alias("_secured"))
+    times, secured = F.coalesce("_codes", F.lit(1)), F.col("_secured")
+    return sums.join(listed, F.col("ClientNumber") == F.col("_client"), "left").groupBy(*keys).agg(
+        F.sum(F.col("_rows") * times).alias("rows"),
+        F.count("ClientNumber").alias("clients"),
+        F.sum(F.col("_eur") * times).alias("eur_total"),
+        F.sum(F.when(secured > 0, F.col("_eur") * secured)).alias("secured_eur"),
     )
 
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from refinery.operators import audits
+from refinery.operators import audits, reports
 from refinery.operators.allocate import client_sums
 
 JAN, FEB, MAR, APR = (dt.date(2025, m, 28) for m in (1, 2, 3, 4))
@@ -41,3 +41,14 @@ def test_movement_of_clients_that_enter_leave_and_return(spark):
         (None, FEB, JAN, 15.0, 0, 0.0, 1, 5.0, 2.0, 12.0),
         (None, MAR, FEB, 12.0, 1, 0.0, 0, 0.0, 0.0, 12.0),
     ]
+
+
+def test_snapshot_totals_sum_per_client_before_flags_are_joined(spark):
+    rows = [(JAN, "a", 1, 10.0), (JAN, "a", 1, 5.0), (JAN, "a", 2, 1.0), (JAN, "a", None, 2.0), (FEB, None, 3, None), (FEB, None, 4, 7.0)]
+    converted = spark.createDataFrame(rows, "SnapshotDate date, SourceSystem string, ClientNumber int, AmountEUR double")
+    # Client 1 is listed as both, so its rows count twice; client 2 twice with the same code.
+    flags = spark.createDataFrame([(1, "Y"), (1, "N"), (2, "Y"), (2, "Y"), (3, "Y"), (4, None), (None, "Y")], "ClientNumber int, ClientSecuredInd string")
+    found = reports.snapshot_exposure_totals(converted, flags)
+    assert _sorted(found) == [(JAN, "a", 6, 2, 33.0, 16.0), (FEB, None, 2, 2, 7.0, None)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(AmountEUR" in plan[plan.index("Join LeftOuter") :]
