@@ -1,5 +1,6 @@
 """Column rules on small hand-made rows, including odd ones."""
 
+import datetime
 import math
 import random
 import re
@@ -106,3 +107,12 @@ def test_casts_never_throw_under_ansi(spark):
     junk = ["x", "1e999", "9" * 60, "-", "#N/A", "2025-99-99"]
     df = _one_col(spark, junk).select(parse_int("v"), parse_double("v"), parse_date("v"), F.col("v"))
     assert df.count() == len(junk)
+
+
+def test_white_space_around_numbers_and_dates_is_read_without_trimming(spark):
+    space = " \t\n\r\x0b\x0c"
+    texts = [f"{before}{text}{after}" for text in ("7.5", "2024-2-29") for before in ("", *space, space) for after in ("", *space, space)]
+    rows = _one_col(spark, texts).select("v", parse_int("v").alias("i"), parse_double("v").alias("d"), parse_date("v").alias("t"), parse_date(repair_date("v")).alias("r"))
+    for v, i, d, t, _ in rows.collect():
+        assert (i, d, t) == ((7, 7.5, None) if "7.5" in v else (None, None, datetime.date(2024, 2, 29)))
+    assert "trim(" not in rows._jdf.queryExecution().optimizedPlan().toString()
