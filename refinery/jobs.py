@@ -238,7 +238,7 @@ def secured_by_client(spark: SparkSession, folder: str) -> DataFrame:
 def allocation_check(spark: SparkSession, folder: str) -> DataFrame:
     """The cap law per group; fails when a group without negative amounts breaks it."""
     store = warehouse(spark, folder)
-    checked = reports.allocation_check(capped_allocation_op(_staged_amounts(spark, folder)))
+    checked = reports.allocation_check(silver.capped_allocation(_staged_amounts(spark, folder)))
     version = store.write(checked, "audit", "allocation_check")
     result = store.read("audit", "allocation_check", version)
     broken = result.where(F.col("holds") == F.lit(False)).limit(5).collect()
